@@ -73,6 +73,26 @@ def _closes_as_one_value(text: Column) -> Column:
     return (F.instr(text, "]") == 0) | F.json_object_keys(wrapped).isNotNull()
 
 
+def object_text_ok(value: Column | str) -> Column:
+    """Checks on the body text that need no parse: valid UTF-8 and an opening brace.
+
+    Null for a null body.
+    """
+    text = body_text(value)
+    return F.is_valid_utf8(text) & text.rlike(_OBJECT_START)
+
+
+def parse_object_array(value: Column | str, schema: T.StructType) -> Column:
+    """The body parsed as ``[body]`` into an array of ``schema`` structs (strict JSON)."""
+    text = body_text(value)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON_OPTIONS)
+
+
+def object_parse_ok(value: Column | str, parsed: Column) -> Column:
+    """True when ``parsed`` (from ``parse_object_array``) holds exactly the body as one object."""
+    return object_text_ok(value) & (F.size(parsed) == 1) & _closes_as_one_value(body_text(value))
+
+
 def decode_object(value: Column | str, schema: T.StructType) -> Column:
     """Parse a body into ``schema``; null unless it is exactly one UTF-8 JSON object.
 
@@ -80,15 +100,8 @@ def decode_object(value: Column | str, schema: T.StructType) -> Column:
     its last value, a string field given a number, array or object gets its
     compact JSON text, and a field of the wrong type is null on its own.
     """
-    text = body_text(value)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON_OPTIONS)
-    ok = (
-        F.is_valid_utf8(text)
-        & text.rlike(_OBJECT_START)
-        & (F.size(parsed) == 1)
-        & _closes_as_one_value(text)
-    )
-    return F.when(ok, parsed.getItem(0))
+    parsed = parse_object_array(value, schema)
+    return F.when(object_parse_ok(value, parsed), parsed.getItem(0))
 
 
 def _wrapped_variant(value: Column | str) -> Column:

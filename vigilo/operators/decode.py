@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.config import LOGIN_SCHEMA, PRIVILEGE_SCHEMA, PROCESS_SCHEMA
-from vigilo.functions.json import decode_object, is_json, lossy_text, parse_body
+from vigilo.functions.json import is_json, lossy_text, object_parse_ok, parse_body, parse_object_array
 from vigilo.functions.time import parse_event_time
 
 ENVELOPE_KEEP = ("partition", "offset", "ingest_ts")
@@ -44,9 +44,16 @@ def decode_events(
 
     A body that is not exactly one UTF-8 JSON object gives all fields null; the
     row stays.
+
+    The body is parsed once. The parse result is unpacked with ``inline_outer``,
+    a generator, so a later filter on a decoded field stays above it instead
+    of being pushed below with the whole parse copied into the condition.
     """
-    decoded = decode_object("value", schema).alias("_event")
-    return envelope.select(*keep, decoded).select(*keep, *[F.col(f"_event.{f.name}").alias(f.name) for f in schema.fields])
+    fields = [f.name for f in schema.fields]
+    parsed = envelope.select(*keep, "value", parse_object_array("value", schema).alias("_parsed"))
+    checked = parsed.select(*keep, object_parse_ok("value", F.col("_parsed")).alias("_ok"), "_parsed")
+    unpacked = checked.select(*keep, "_ok", F.inline_outer(F.slice("_parsed", 1, 1)))
+    return unpacked.select(*keep, *[F.when(F.col("_ok"), F.col(f)).alias(f) for f in fields])
 
 
 def decode_logins(envelope: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP) -> DataFrame:

@@ -36,13 +36,13 @@ from vigilo.sinks.tables import land_topics as land_into
 from vigilo.sinks.tables import split_by_status
 from vigilo.sources.topics import read_topic as read_landed
 from vigilo.sources.topics import read_topics as read_landed_topics
-from vigilo.sources.topics import topic_path
+from vigilo.sources.topics import spread, topic_path
 
 PO = ("partition", "offset")
 
 
 def _topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
-    return read_landed(spark, topic_path(source_dir, topic))
+    return spread(read_landed(spark, topic_path(source_dir, topic)))
 
 
 def _logins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def _privileges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, source_dir: str) -> DataFrame:
     """The login topic exactly as landed, copies included."""
-    return _topic(spark, source_dir, LOGIN_TOPIC)
+    return read_landed(spark, topic_path(source_dir, LOGIN_TOPIC))
 
 
 def read_topics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,19 +79,19 @@ def land_topics(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of every message; usable ones go to a clean table, the rest to quarantine."""
     root = run_dir(spark, "validate_records")
-    clean, quarantine = split_by_status(read_topics(spark, source_dir), root + "/clean", root + "/quarantine")
+    clean, quarantine = split_by_status(_all_topics(spark, source_dir), root + "/clean", root + "/quarantine")
     ok = clean.select(*MESSAGE_KEY, F.lit("ok").alias("status"))
     return ok.unionByName(quarantine.select(*MESSAGE_KEY, "status"))
 
 
 def record_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of every message of the six topics, computed without writing."""
-    return Q.validate_records(read_topics(spark, source_dir))
+    return Q.validate_records(_all_topics(spark, source_dir))
 
 
 def decode_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per topic: landed rows, messages, unusable bodies and objects without a readable time."""
-    return Q.decode_quality(read_topics(spark, source_dir))
+    return Q.decode_quality(_all_topics(spark, source_dir))
 
 
 # Decoding -----------------------------------------------------------------
@@ -114,7 +114,7 @@ def decode_privileges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decode_any(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every message of every topic as a JSON value, keeping the text when it is not JSON."""
-    envelopes = D.distinct_messages(read_topics(spark, source_dir), MESSAGE_KEY)
+    envelopes = D.distinct_messages(_all_topics(spark, source_dir), MESSAGE_KEY)
     return D.decode_any(envelopes)
 
 
@@ -235,7 +235,11 @@ def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _monitored(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_landed_topics(spark, source_dir, MONITORED_TOPICS)
+    return spread(read_landed_topics(spark, source_dir, MONITORED_TOPICS))
+
+
+def _all_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(read_landed_topics(spark, source_dir, EVENT_TOPICS))
 
 
 def flag_suspicious(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from vigilo.sources.topics import (
     read_topic_stream,
     read_topics,
     read_topics_stream,
+    spread,
     topic_path,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "read_topic_stream",
     "read_topics",
     "read_topics_stream",
+    "spread",
     "topic_path",
 ]

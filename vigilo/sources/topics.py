@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, EVENT_TOPICS
+from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, EVENT_TOPICS, MESSAGE_KEY
 
 
 class EnvelopeSchemaError(ValueError):
@@ -61,6 +61,23 @@ def read_topics(
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(envelope: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an envelope read over too few tasks before costly per-row work.
+
+    A topic landed as a few large files with one row group each is scanned by
+    one task per file. When the scan has fewer partitions than the cluster's
+    default parallelism, rows are hash-partitioned by message key (which is
+    deterministic, so a retried task sees the same rows). A scan that is
+    already split at least that finely, as any large table is, is returned
+    unchanged.
+    """
+    spark = envelope.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if envelope.rdd.getNumPartitions() >= target:
+        return envelope
+    return envelope.repartition(target, *[F.col(k) for k in MESSAGE_KEY])
+
+
 def _stream_glob(path: str) -> str:
     """A glob that matches ``path`` itself, so a single file works as a stream source."""
     path = path.rstrip("/")
