@@ -42,7 +42,7 @@ def _stream(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
 def _run_to_sink(spark: SparkSession, job: str, alerts: DataFrame) -> DataFrame:
     root = run_dir(spark, job)
     query = write_stream(alerts, root + "/sink", root + "/checkpoint", available_now=True)
-    S.await_all(spark, [query])
+    S.await_all([query])
     return spark.read.schema(alerts.schema).parquet(root + "/sink")
 
 
@@ -88,7 +88,7 @@ def _run_detection_job(spark: SparkSession, source_dir: str, job: str, as_writte
         as_written=as_written,
     )
     queries = S.start_detections(streams, root + "/topics", root + "/checkpoints", available_now=True)
-    S.await_all(spark, queries)
+    S.await_all(queries)
     topics = [GEO_ALERT_TOPIC, BRUTE_FORCE_ALERT_TOPIC, PROCESS_ALERT_TOPIC, CORRELATION_ALERT_TOPIC]
     frames = [spark.read.schema("alert_topic string, value string").parquet(f"{root}/topics/{t}") for t in topics]
     return reduce(DataFrame.unionByName, frames)
@@ -109,7 +109,7 @@ def live_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "live_monitor")
     records = read_topics_stream(spark, source_dir, MONITORED_TOPICS)
     query = start_live_monitor(records, root + "/tables", root + "/checkpoint", available_now=True)
-    S.await_all(spark, [query])
+    S.await_all([query])
     snapshot = read_snapshot(spark, root + "/tables")
     if snapshot is None:
         return spark.createDataFrame([], records.schema)

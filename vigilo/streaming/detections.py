@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -184,18 +184,18 @@ def start_detections(
     return queries
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; if any fails, stop the others and raise its error."""
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query ends; if any fails, stop the others and raise its error.
+
+    Only the given queries are watched, so a failure of an unrelated query in
+    the same session does not end this job.
+    """
+    pending = list(queries)
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+        while pending:
+            for q in list(pending):
+                if q.awaitTermination(poll_seconds):
+                    pending.remove(q)
     except BaseException:
         for q in queries:
             if q.isActive:
