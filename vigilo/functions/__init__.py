@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: body decoding and time parsing."""
 
 from vigilo.functions.json import (
+    BODY_COLUMNS,
     STATUS_BAD_UTF8,
     STATUS_NOT_JSON,
     STATUS_NOT_OBJECT,
@@ -12,13 +13,14 @@ from vigilo.functions.json import (
     is_object,
     is_utf8,
     lossy_text,
-    message_status,
-    parse_body,
-    top_level_string,
+    member_string,
+    status_of,
+    with_body_json,
 )
 from vigilo.functions.time import ISO_TIME_PATTERN, parse_event_time
 
 __all__ = [
+    "BODY_COLUMNS",
     "ISO_TIME_PATTERN",
     "STATUS_BAD_UTF8",
     "STATUS_NOT_JSON",
@@ -31,8 +33,8 @@ __all__ = [
     "is_object",
     "is_utf8",
     "lossy_text",
-    "message_status",
-    "parse_body",
+    "member_string",
     "parse_event_time",
-    "top_level_string",
+    "status_of",
+    "with_body_json",
 ]

@@ -5,7 +5,7 @@ A body is raw bytes that should hold UTF-8 JSON. Two readings are offered:
 * ``decode_object`` parses a body into a declared struct, the way detection
   rules read events. A repeated key keeps its last value; any body that is
   not exactly one JSON object gives null.
-* ``parse_body`` parses a body into a ``VARIANT`` for the monitor and the
+* ``with_body_json`` parses a body into a ``VARIANT`` for the monitor and the
   quality checks. Here a repeated key makes the body invalid.
 
 Spark's JSON readers accept text after the first value (``{"a":1} x``), so
@@ -18,7 +18,7 @@ decoding runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,52 +108,102 @@ def _wrapped_variant(value: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body_text(value), F.lit("]")))
 
 
-def is_json(value: Column | str) -> Column:
-    """True when the body is valid UTF-8 holding exactly one JSON value with no repeated key.
+BODY_COLUMNS = ("_utf8", "_json", "_is_json", "_is_object")
+
+
+def with_body_json(df: DataFrame, value: str = "value", parse_when: Column | None = None) -> DataFrame:
+    """Add the body's JSON reading, parsed once per row.
+
+    * ``_utf8``: the bytes are valid UTF-8 (null for a null body),
+    * ``_is_json``: the body is valid UTF-8 holding exactly one JSON value
+      with no object repeating a key (false for a null body),
+    * ``_is_object``: ``_is_json`` and the value is an object,
+    * ``_json``: that value as a VARIANT when ``_is_json``, else null.
 
-    False for a null body.
+    The parse runs inside a generator, so the checks built on its result
+    reference one parsed value instead of each repeating the parse. With
+    ``parse_when``, only rows meeting it are parsed; the other rows read as
+    not JSON, so callers use it only where those rows cannot matter.
     """
     text = body_text(value)
-    wrapped = _wrapped_variant(value)
+    wrapped_value = _wrapped_variant(value)
+    if parse_when is not None:
+        wrapped_value = F.when(parse_when, wrapped_value)
+    parsed = F.array(F.struct(F.is_valid_utf8(text).alias("_utf8"), wrapped_value.alias("_wrapped")))
+    staged = df.select("*", F.inline_outer(parsed))
+    wrapped = F.col("_wrapped")
     ok = (
-        F.is_valid_utf8(text)
+        F.col("_utf8")
         & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
         & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
         & _closes_as_one_value(text)
     )
-    return F.coalesce(ok, F.lit(False))
-
-
-def parse_body(value: Column | str) -> Column:
-    """The body's JSON value as a VARIANT when ``is_json`` holds, else null."""
-    return F.when(is_json(value), F.try_variant_get(_wrapped_variant(value), "$[0]", "variant"))
+    staged = staged.withColumn("_is_json", F.coalesce(ok, F.lit(False)))
+    staged = staged.withColumn("_is_object", F.col("_is_json") & text.rlike(_OBJECT_START))
+    staged = staged.withColumn("_json", F.when(F.col("_is_json"), F.try_variant_get(wrapped, "$[0]", "variant")))
+    return staged.drop("_wrapped")
 
 
-def is_object(value: Column | str) -> Column:
-    """True when ``is_json`` holds and the value is an object."""
-    return is_json(value) & body_text(value).rlike(_OBJECT_START)
-
-
-def message_status(value: Column | str) -> Column:
-    """Why a body is or is not a usable JSON object.
+def status_of(value: Column | str = "value") -> Column:
+    """Why a body is or is not a usable JSON object, from ``with_body_json`` columns.
 
     ``null_body``, ``bad_utf8``, ``not_json`` (not one JSON value, or an
     object repeating a key), ``not_object`` (valid JSON of another type) or ``ok``.
     """
-    text = body_text(value)
     return (
         F.when(_col(value).isNull(), F.lit(STATUS_NULL_BODY))
-        .when(~F.is_valid_utf8(text), F.lit(STATUS_BAD_UTF8))
-        .when(~is_json(value), F.lit(STATUS_NOT_JSON))
-        .when(~text.rlike(_OBJECT_START), F.lit(STATUS_NOT_OBJECT))
+        .when(~F.col("_utf8"), F.lit(STATUS_BAD_UTF8))
+        .when(~F.col("_is_json"), F.lit(STATUS_NOT_JSON))
+        .when(~F.col("_is_object"), F.lit(STATUS_NOT_OBJECT))
         .otherwise(F.lit(STATUS_OK))
     )
 
 
-def top_level_string(value: Column | str, field: str) -> Column:
-    """A top-level field of a valid JSON object body when it is a JSON string, else null."""
-    payload = F.when(is_object(value), F.try_variant_get(_wrapped_variant(value), "$[0]", "variant"))
+def member_string(field: str) -> Column:
+    """A top-level member of an object body when it is a JSON string, from ``with_body_json`` columns."""
+    payload = F.when(F.col("_is_object"), F.col("_json"))
     path = "$['" + field.replace("'", "\\'") + "']"
     member = F.try_variant_get(payload, path, "variant")
     is_string = F.schema_of_variant(member) == F.lit("STRING")
     return F.when(is_string, F.try_variant_get(member, "$", "string"))
+
+
+def decode_json_object(schema: T.StructType) -> Column:
+    """The declared fields of an object body as a struct, from ``with_body_json`` columns.
+
+    String fields get strings as sent and the compact JSON text of any other
+    value; boolean fields are set only by a JSON boolean. Null unless the body
+    is a valid object.
+    """
+    payload = F.when(F.col("_is_object"), F.col("_json"))
+    fields = []
+    for f in schema.fields:
+        path = "$['" + f.name.replace("'", "\\'") + "']"
+        member = F.try_variant_get(payload, path, "variant")
+        if isinstance(f.dataType, T.BooleanType):
+            value = F.when(F.schema_of_variant(member) == F.lit("BOOLEAN"), F.try_variant_get(member, "$", "boolean"))
+        else:
+            value = F.when(~F.is_variant_null(member), F.try_variant_get(member, "$", "string"))
+        fields.append(value.alias(f.name))
+    return F.when(F.col("_is_object"), F.struct(*fields))
+
+
+def is_json(value: Column | str) -> Column:
+    """True when the body is valid UTF-8 holding exactly one JSON value with no repeated key.
+
+    False for a null body. A single-expression form of ``with_body_json``.
+    """
+    text = body_text(value)
+    wrapped = _wrapped_variant(value)
+    ok = (
+        F.is_valid_utf8(text)
+        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & _closes_as_one_value(text)
+    )
+    return F.coalesce(ok, F.lit(False))
+
+
+def is_object(value: Column | str) -> Column:
+    """True when ``is_json`` holds and the value is an object."""
+    return is_json(value) & body_text(value).rlike(_OBJECT_START)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.config import LOGIN_SCHEMA, PRIVILEGE_SCHEMA, PROCESS_SCHEMA
-from vigilo.functions.json import is_json, lossy_text, object_parse_ok, parse_body, parse_object_array
+from vigilo.functions.json import is_json, lossy_text, object_parse_ok, parse_object_array, with_body_json
 from vigilo.functions.time import parse_event_time
 
 ENVELOPE_KEEP = ("partition", "offset", "ingest_ts")
@@ -86,12 +86,12 @@ def decode_any(envelope: DataFrame) -> DataFrame:
 
     ``payload`` is a VARIANT holding the parsed body when ``is_json`` is true.
     """
-    return envelope.select(
+    return with_body_json(envelope).select(
         "topic",
         "partition",
         "offset",
         "ingest_ts",
         lossy_text("value").alias("raw"),
-        is_json("value").alias("is_json"),
-        parse_body("value").alias("payload"),
+        F.col("_is_json").alias("is_json"),
+        F.col("_json").alias("payload"),
     )

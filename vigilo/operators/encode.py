@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.config import ALERT_JSON_OPTIONS, TOPIC_SCHEMAS
-from vigilo.functions.json import decode_object, is_object
+from vigilo.functions.json import decode_json_object, with_body_json
 
 
 def encode_json(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,13 +42,15 @@ def route_events(
 
     Only bodies that are one valid UTF-8 JSON object without repeated keys are
     routed. Each becomes a compact object of its declared fields that are not
-    null, in declared order.
+    null, in declared order. Fields are read from the same parse that checks
+    the body.
     """
     frames = []
     for topic, envelope in envelopes.items():
         schema = schemas[topic]
         fields = [f.name for f in schema.fields]
-        decoded = envelope.filter(is_object("value")).select(*keep, decode_object("value", schema).alias("e"))
+        parsed = with_body_json(envelope.select(*keep, "value"))
+        decoded = parsed.filter(F.col("_is_object")).select(*keep, decode_json_object(schema).alias("e"))
         encoded = decoded.select(
             *keep,
             F.lit(topic).alias("topic"),

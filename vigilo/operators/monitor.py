@@ -21,24 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.config import ALERT_TOPICS, MESSAGE_KEY, RECENT_PER_TOPIC, SUSPICIOUS_SEVERITIES, TOPIC_CATALOG
-from vigilo.functions.json import lossy_text, top_level_string
+from vigilo.functions.json import BODY_COLUMNS, lossy_text, member_string, with_body_json
 
 ARRIVAL_ORDER = ("ingest_ts", "partition", "offset")
 SUMMARY_COLUMNS = ["topic", "topic_name", "topic_order", "total", "suspicious", "is_clean"]
 
 
-def suspicious(
-    topic: Column | str = "topic",
-    value: Column | str = "value",
-    alert_topics: Sequence[str] = ALERT_TOPICS,
-    severities: Sequence[str] = SUSPICIOUS_SEVERITIES,
-) -> Column:
-    """True for any record on an alert topic, or for a JSON object whose top-level
-    ``severity`` is exactly one of ``severities``. Never null."""
-    t = F.col(topic) if isinstance(topic, str) else topic
-    severity = top_level_string(value, "severity")
-    flag = t.isin(list(alert_topics)) | severity.isin(list(severities))
-    return F.coalesce(flag, F.lit(False))
+def _may_name_severity(value: str = "value") -> Column:
+    """False only when a body cannot hold a top-level ``severity`` key.
+
+    A JSON key equal to ``severity`` is spelled out or uses ``\\u`` escapes,
+    so bodies with neither need no parse at all.
+    """
+    text = F.col(value).cast("string")
+    return (F.instr(text, "severity") > 0) | (F.instr(text, "\\u") > 0)
 
 
 def flag_suspicious(
@@ -46,8 +42,15 @@ def flag_suspicious(
     alert_topics: Sequence[str] = ALERT_TOPICS,
     severities: Sequence[str] = SUSPICIOUS_SEVERITIES,
 ) -> DataFrame:
-    """Add ``is_suspicious`` to envelope records."""
-    return records.withColumn("is_suspicious", suspicious("topic", "value", alert_topics, severities))
+    """Add ``is_suspicious`` to envelope records, never null.
+
+    True for any record on an alert topic, or for a JSON object whose
+    top-level ``severity`` is exactly one of ``severities``. Only bodies that
+    can name a severity are parsed.
+    """
+    parsed = with_body_json(records, "value", parse_when=_may_name_severity("value"))
+    flag = F.col("topic").isin(list(alert_topics)) | member_string("severity").isin(list(severities))
+    return parsed.withColumn("is_suspicious", F.coalesce(flag, F.lit(False))).drop(*BODY_COLUMNS)
 
 
 def catalog_frame(spark: SparkSession, catalog: Sequence[tuple[str, str]] = TOPIC_CATALOG) -> DataFrame:

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.config import MESSAGE_KEY
-from vigilo.functions.json import STATUS_OK, message_status, top_level_string
+from vigilo.functions.json import BODY_COLUMNS, STATUS_OK, member_string, status_of, with_body_json
 from vigilo.functions.time import parse_event_time
 
 
 def with_status(envelope: DataFrame) -> DataFrame:
     """Add ``status``: ``null_body``, ``bad_utf8``, ``not_json``, ``not_object`` or ``ok``."""
-    return envelope.withColumn("status", message_status("value"))
+    return with_body_json(envelope).withColumn("status", status_of()).drop(*BODY_COLUMNS)
 
 
 def validate_records(envelope: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """One row per distinct message: key columns and ``status``."""
-    return envelope.select(*key, message_status("value").alias("status")).distinct()
+    return with_body_json(envelope.select(*key, "value")).select(*key, status_of().alias("status")).distinct()
 
 
 def decode_quality(envelope: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
@@ -33,9 +33,9 @@ def decode_quality(envelope: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> Dat
     of each message (moving only the key, two flags and a copy count), the
     second folds the messages into one row per topic with partial counts.
     """
-    status = message_status("value")
-    ts = top_level_string("value", "timestamp")
-    flags = envelope.select(
+    status = status_of()
+    ts = member_string("timestamp")
+    flags = with_body_json(envelope.select(*key, "value")).select(
         *key,
         (status != F.lit(STATUS_OK)).alias("_invalid"),
         ((status == F.lit(STATUS_OK)) & parse_event_time(ts).isNull()).alias("_no_time"),

@@ -31,6 +31,7 @@ from vigilo.operators import detections as R
 from vigilo.operators import encode as E
 from vigilo.operators import monitor as M
 from vigilo.operators import quality as Q
+from vigilo.plans import workspace
 from vigilo.plans.workspace import run_dir
 from vigilo.sinks.tables import land_topics as land_into
 from vigilo.sinks.tables import split_by_status
@@ -210,12 +211,22 @@ def brute_force_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four alert kinds over the whole history, keyed by their alert topic."""
+    """The four alert kinds over the whole history, keyed by their alert topic.
+
+    Three kinds read logins, so the login topic is decoded and merged once
+    and checkpointed to the shared checkpoint folder; the three branches read
+    that instead of each parsing every login body again.
+    """
+    workspace.shared_root(spark)
+    logins = D.distinct_messages(_logins(spark, source_dir)).checkpoint()
+    failed = R.failed_logins(logins).select("src_ip", "event_time").filter(F.col("event_time").isNotNull())
+    rdp = R.rdp_logons(logins).select("ComputerName", "rdp_time")
+    priv = D.distinct_messages(R.privilege_events(_privileges(spark, source_dir)))
     return {
-        GEO_ALERT_TOPIC: _geo_alerts(spark, source_dir),
-        BRUTE_FORCE_ALERT_TOPIC: brute_force_alerts(spark, source_dir),
+        GEO_ALERT_TOPIC: R.geo_violations(logins),
+        BRUTE_FORCE_ALERT_TOPIC: R.brute_force_alerts(R.failed_login_windows(failed)),
         PROCESS_ALERT_TOPIC: process_alerts(spark, source_dir),
-        CORRELATION_ALERT_TOPIC: correlate_rdp_privilege(spark, source_dir),
+        CORRELATION_ALERT_TOPIC: R.correlate_logon_events(rdp, priv),
     }
 
 
