@@ -26,11 +26,14 @@ from vigilo.config import (
     PROCESS_ALERT_TOPIC,
     PROCESS_TOPIC,
 )
+from vigilo.functions.json import member_string, with_body_json
+from vigilo.functions.time import parse_event_time
 from vigilo.operators import decode as D
 from vigilo.operators import detections as R
 from vigilo.operators import encode as E
 from vigilo.operators import monitor as M
 from vigilo.operators import quality as Q
+from vigilo.operators import reports as REP
 from vigilo.plans import workspace
 from vigilo.plans.workspace import run_dir
 from vigilo.sinks.tables import land_topics as land_into
@@ -313,3 +316,25 @@ def suspicion_rate_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def overall_summary_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grand totals over all messages of all catalog topics."""
     return M.overall_summary(_all_summary(spark, source_dir))
+
+
+# Reports ------------------------------------------------------------------
+
+
+def top_attacking_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 source addresses with the most failed logins, with their brute-force
+    windows, distinct target hosts and countries, and first and last failure."""
+    failed = D.distinct_messages(
+        R.failed_logins(_logins(spark, source_dir)).select(*PO, "src_ip", "ComputerName", "geo", "event_time")
+    )
+    windows = R.brute_force_alerts(R.failed_login_windows(failed.filter(F.col("event_time").isNotNull())))
+    return REP.top_sources(REP.source_activity(failed, windows), 20)
+
+
+def arrival_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic, how many messages arrive on time, late, very late or early, and the longest delay."""
+    parsed = with_body_json(_all_topics(spark, source_dir))
+    events = parsed.select(
+        *MESSAGE_KEY, "ingest_ts", parse_event_time(member_string("timestamp")).alias("event_time")
+    ).distinct()
+    return REP.arrival_lateness(events)
