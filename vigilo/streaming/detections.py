@@ -43,6 +43,8 @@ from vigilo.sinks.streams import write_stream
 
 PO = ["partition", "offset"]
 ARRIVAL_DEDUP_DELAY = "1 hour"
+# Ways a busy host's events are split in the streaming join; logons are copied to each.
+CORRELATION_SALT = 4
 
 
 def _dedup(df: DataFrame, time_col: str, delay: str) -> DataFrame:
@@ -88,13 +90,21 @@ def correlation_stream(
     events: DataFrame,
     watermark: str | None = STREAM_WATERMARK,
     horizon_seconds: int = CORRELATION_HORIZON_SECONDS,
+    salt: int = CORRELATION_SALT,
 ) -> DataFrame:
     """Join a stream of remote-desktop logons with a stream of host events.
 
     ``logons`` has ``partition, offset, ComputerName, rdp_time``; ``events`` has
     ``partition, offset, ComputerName, priv_time``. A pair is emitted as soon
     as both rows have arrived, in either order.
+
+    The join key is the host, the time bucket (as in the batch join, each
+    logon is sent to the buckets its horizon touches) and a salt: each event
+    gets one of ``salt`` values from its message key and each logon is sent
+    to all of them. A busy host is then spread over ``salt`` state partitions
+    for every bucket, and every true pair still meets exactly once.
     """
+    bucket_us = int(horizon_seconds * 1_000_000)
     left = logons.filter(F.col("ComputerName").isNotNull() & F.col("rdp_time").isNotNull())
     right = events.filter(F.col("ComputerName").isNotNull() & F.col("priv_time").isNotNull())
     if watermark is not None:
@@ -103,10 +113,27 @@ def correlation_stream(
     else:
         left = left.dropDuplicates(PO)
         right = right.dropDuplicates(PO)
-    left = left.select(F.col("ComputerName"), F.col("rdp_time"))
-    right = right.select(F.col("ComputerName").alias("_host"), F.col("priv_time"))
+    rdp_us = F.unix_micros(F.col("rdp_time"))
+    left = (
+        left.select(
+            "ComputerName",
+            "rdp_time",
+            F.explode(F.sequence(F.floor(rdp_us / bucket_us), F.floor((rdp_us + bucket_us) / bucket_us))).alias(
+                "_bucket"
+            ),
+        )
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(max(1, salt) - 1))))
+    )
+    right = right.select(
+        F.col("ComputerName").alias("_host"),
+        F.col("priv_time"),
+        F.floor(F.unix_micros(F.col("priv_time")) / bucket_us).alias("_event_bucket"),
+        F.pmod(F.xxhash64(*PO), F.lit(max(1, salt))).cast("int").alias("_event_salt"),
+    )
     cond = (
         (F.col("ComputerName") == F.col("_host"))
+        & (F.col("_bucket") == F.col("_event_bucket"))
+        & (F.col("_salt") == F.col("_event_salt"))
         & (F.col("priv_time") >= F.col("rdp_time"))
         & (F.col("priv_time") <= F.col("rdp_time") + F.make_dt_interval(secs=F.lit(horizon_seconds)))
     )

@@ -9,7 +9,11 @@ and cut back to the latest ``n`` per topic. Snapshots are never rewritten:
   runs again after a failure only fills in what is missing;
 * ``commits`` gets the batch id once its snapshot is complete. Readers and
   the next batch use the latest committed snapshot, so a half-written one is
-  never read.
+  never read. A batch finds its predecessor by path (``batch_id = b - 1``),
+  so its cost does not grow with the number of batches before it.
+
+A snapshot folder belongs to one checkpoint: start a new checkpoint with a
+new folder.
 
 Each snapshot is a pure function of the previous one and the batch, so the
 result does not depend on how the input was split into batches.
@@ -26,8 +30,8 @@ from pyspark.sql.utils import AnalysisException
 from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, MESSAGE_KEY, RECENT_PER_TOPIC
 from vigilo.operators.monitor import latest_per_topic
 
-_SNAPSHOT_SCHEMA = T.StructType(list(ENVELOPE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("complete", T.BooleanType())])
+_COMMIT_ROW = T.StructType([T.StructField("complete", T.BooleanType())])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -37,6 +41,12 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | N
         return None
 
 
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """True when the snapshot of ``batch_id`` is complete; reads only that batch's commit."""
+    commit = _read(spark, f"{root}/commits/batch_id={batch_id}", _COMMIT_ROW)
+    return commit is not None and commit.limit(1).count() == 1
+
+
 def committed_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The latest batch id whose snapshot is complete (optionally below ``before``)."""
     commits = _read(spark, f"{root}/commits", _COMMIT_SCHEMA)
@@ -53,8 +63,10 @@ def read_snapshot(spark: SparkSession, root: str, batch_id: int | None = None) -
     b = batch_id if batch_id is not None else committed_batch(spark, root)
     if b is None:
         return None
-    snaps = _read(spark, f"{root}/snapshots", _SNAPSHOT_SCHEMA)
-    return snaps.filter(F.col("batch_id") == b).select(*ENVELOPE_COLUMNS)
+    snap = _read(spark, f"{root}/snapshots/batch_id={b}", ENVELOPE_SCHEMA)
+    if snap is None:
+        return spark.createDataFrame([], ENVELOPE_SCHEMA)
+    return snap.select(*ENVELOPE_COLUMNS)
 
 
 class SnapshotUpdater:
@@ -66,21 +78,23 @@ class SnapshotUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = committed_batch(spark, self.root)
-        if done is not None and done >= batch_id:
+        if is_committed(spark, self.root, batch_id):
             return
         records = batch.select(*ENVELOPE_COLUMNS)
-        prev = read_snapshot(spark, self.root, committed_batch(spark, self.root, before=batch_id))
+        if batch_id > 0 and is_committed(spark, self.root, batch_id - 1):
+            before = batch_id - 1
+        else:
+            before = committed_batch(spark, self.root, before=batch_id)
+        prev = read_snapshot(spark, self.root, before)
         if prev is not None:
             records = records.unionByName(prev)
         snapshot = latest_per_topic(records, self.n).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        existing = _read(spark, f"{self.root}/snapshots", _SNAPSHOT_SCHEMA)
+        existing = _read(spark, f"{self.root}/snapshots/batch_id={batch_id}", ENVELOPE_SCHEMA)
         if existing is not None:
-            have = existing.filter(F.col("batch_id") == batch_id).select("batch_id", *MESSAGE_KEY)
-            snapshot = snapshot.join(have, ["batch_id", *MESSAGE_KEY], "left_anti")
+            snapshot = snapshot.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
         snapshot.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/snapshots")
-        commit = spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA)
-        commit.write.mode("append").parquet(f"{self.root}/commits")
+        commit = spark.createDataFrame([(batch_id, True)], _COMMIT_SCHEMA)
+        commit.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/commits")
 
 
 def start_live_monitor(
