@@ -19,7 +19,7 @@ WRITING_JOBS = {"land_topics", "validate_records", "encode_alerts"}
 BATCH_JOBS = sorted(
     name
     for name, fn in inspect.getmembers(B, inspect.isfunction)
-    if fn.__module__ == B.__name__ and not name.startswith("_") and name != "alerts_by_topic" and name not in WRITING_JOBS
+    if fn.__module__ == B.__name__ and not name.startswith("_") and name not in WRITING_JOBS
 )
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 

@@ -213,7 +213,7 @@ def brute_force_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.brute_force_alerts(failed_login_windows(spark, source_dir))
 
 
-def alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The four alert kinds over the whole history, keyed by their alert topic.
 
     Three kinds read logins, so the login topic is decoded and merged once
@@ -235,7 +235,7 @@ def alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 
 def encode_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four alert kinds as JSON messages addressed to their alert topics."""
-    return E.encode_alerts(alerts_by_topic(spark, source_dir))
+    return E.encode_alerts(_alerts_by_topic(spark, source_dir))
 
 
 def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
