@@ -1,6 +1,6 @@
 """Writers: idempotent message tables and streaming alert sinks."""
 
-from vigilo.sinks.streams import kafka_sink_options, write_kafka, write_stream
+from vigilo.sinks.streams import kafka_sink_options, write_alerts, write_kafka, write_stream
 from vigilo.sinks.tables import land_topics, read_message_table, split_by_status, upsert_messages
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "read_message_table",
     "split_by_status",
     "upsert_messages",
+    "write_alerts",
     "write_kafka",
     "write_stream",
 ]

@@ -9,8 +9,11 @@ least once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigilo.config import ALERT_JSON_OPTIONS
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -56,3 +59,26 @@ def write_kafka(
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, available_now, processing_time).start()
+
+
+def write_alerts(
+    alerts: DataFrame,
+    topic: str,
+    checkpoint: str,
+    sink_root: str | None = None,
+    bootstrap_servers: str | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Encode a stream of alerts as JSON and append it to its alert topic.
+
+    With ``bootstrap_servers`` the topic is a Kafka topic; otherwise it is the
+    folder ``sink_root/topic``. Each call is one query with its own checkpoint.
+    """
+    encoded = alerts.select(F.to_json(F.struct(*alerts.columns), ALERT_JSON_OPTIONS).alias("value"))
+    if bootstrap_servers:
+        return write_kafka(encoded, bootstrap_servers, topic, checkpoint, None, available_now, processing_time)
+    if not sink_root:
+        raise ValueError("give sink_root for a file sink or bootstrap_servers for Kafka")
+    encoded = encoded.select(F.lit(topic).alias("alert_topic"), "value")
+    return write_stream(encoded, f"{sink_root}/{topic}", checkpoint, None, available_now, processing_time)

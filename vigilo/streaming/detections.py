@@ -38,8 +38,7 @@ from vigilo.config import (
 )
 from vigilo.operators import decode as D
 from vigilo.operators import detections as R
-from vigilo.operators.encode import encode_json
-from vigilo.sinks.streams import write_stream
+from vigilo.sinks.streams import write_alerts
 
 PO = ["partition", "offset"]
 ARRIVAL_DEDUP_DELAY = "1 hour"
@@ -188,27 +187,27 @@ def detection_streams(
 
 def start_detections(
     streams: Mapping[str, DataFrame],
-    sink_root: str,
+    sink_root: str | None,
     checkpoint_root: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    bootstrap_servers: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start one query per alert topic, each appending encoded alerts to its own
-    sink folder with its own checkpoint, so each resumes independently."""
-    queries = []
-    for topic, alerts in streams.items():
-        encoded = encode_json(alerts).select(F.lit(topic).alias("alert_topic"), "value")
-        queries.append(
-            write_stream(
-                encoded,
-                f"{sink_root}/{topic}",
-                f"{checkpoint_root}/{topic}",
-                query_name=None,
-                available_now=available_now,
-                processing_time=processing_time,
-            )
+    """Start one query per alert topic, each appending encoded alerts to its topic
+    (a folder under ``sink_root``, or Kafka) with its own checkpoint, so each
+    resumes independently."""
+    return [
+        write_alerts(
+            alerts,
+            topic,
+            f"{checkpoint_root}/{topic}",
+            sink_root=sink_root,
+            bootstrap_servers=bootstrap_servers,
+            available_now=available_now,
+            processing_time=processing_time,
         )
-    return queries
+        for topic, alerts in streams.items()
+    ]
 
 
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
