@@ -1,13 +1,20 @@
 """Writers: idempotent message tables and streaming alert sinks."""
 
 from vigilo.sinks.streams import kafka_sink_options, write_alerts, write_kafka, write_stream
-from vigilo.sinks.tables import land_topics, read_message_table, split_by_status, upsert_messages
+from vigilo.sinks.tables import (
+    land_topics,
+    read_message_table,
+    split_by_status,
+    stream_message_table,
+    upsert_messages,
+)
 
 __all__ = [
     "kafka_sink_options",
     "land_topics",
     "read_message_table",
     "split_by_status",
+    "stream_message_table",
     "upsert_messages",
     "write_alerts",
     "write_kafka",
