@@ -34,14 +34,14 @@ from vigilo.operators import encode as E
 from vigilo.operators import monitor as M
 from vigilo.operators import quality as Q
 from vigilo.operators import reports as REP
-from vigilo.plans import workspace
-from vigilo.plans.workspace import run_dir
+from vigilo.plans.workspace import run_dir, shared_root
 from vigilo.sinks.tables import land_topics as land_into
 from vigilo.sinks.tables import split_by_status
 from vigilo.sources.topics import read_topic as read_landed
 from vigilo.sources.topics import read_topics as read_landed_topics
 from vigilo.sources.topics import spread, topic_path
 
+# Envelope columns that identify a message within one topic.
 PO = ("partition", "offset")
 
 
@@ -61,6 +61,14 @@ def _privileges(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.decode_privileges(_topic(spark, source_dir, PRIVILEGE_TOPIC), keep=PO)
 
 
+def _monitored(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(read_landed_topics(spark, source_dir, MONITORED_TOPICS))
+
+
+def _all_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(read_landed_topics(spark, source_dir, EVENT_TOPICS))
+
+
 # Sources and landing ------------------------------------------------------
 
 
@@ -220,7 +228,7 @@ def _alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFram
     and checkpointed to the shared checkpoint folder; the three branches read
     that instead of each parsing every login body again.
     """
-    workspace.shared_root(spark)
+    shared_root(spark)
     logins = D.distinct_messages(_logins(spark, source_dir)).checkpoint()
     failed = R.failed_logins(logins).select("src_ip", "event_time").filter(F.col("event_time").isNotNull())
     rdp = R.rdp_logons(logins).select("ComputerName", "rdp_time")
@@ -248,14 +256,6 @@ def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
 # Monitor ------------------------------------------------------------------
 
 
-def _monitored(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_landed_topics(spark, source_dir, MONITORED_TOPICS))
-
-
-def _all_topics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_landed_topics(spark, source_dir, EVENT_TOPICS))
-
-
 def flag_suspicious(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suspicion flag of every monitored message."""
     return M.message_flags(_monitored(spark, source_dir))
