@@ -73,3 +73,75 @@ def test_envelope_schema_mismatch_fails(spark, scratch_dir):
     spark.range(3).select(F.col("id").alias("offset"), F.lit("x").alias("topic")).write.parquet(scratch_dir + "/bad")
     with pytest.raises(EnvelopeSchemaError):
         read_topic(spark, scratch_dir + "/bad")
+
+
+def test_correlation_is_exact_on_the_sort_merge_path_with_skew_splitting(spark):
+    folder = f"{data_root()}/odd"
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = B.correlate_rdp_privilege(spark, folder)
+        rows = plain_rows(df)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert Counter(rows) == Counter(BF.correlate(folder))
+
+
+def test_a_hot_bucket_is_split_and_still_exact(spark):
+    """One host with thousands of logons in one bucket: the join splits it and loses no pair."""
+    import datetime
+
+    from vigilo.operators.detections import correlate_logon_events
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        start = F.lit(datetime.datetime(2025, 6, 3, 10, 0, 0, tzinfo=datetime.timezone.utc)).cast("timestamp")
+        n_hot, n_cold = 2500, 2000
+        # Made-up hosts: logons every 0.1 s on one host, and one logon a minute spread over 200 others.
+        hot = spark.range(n_hot).select(
+            F.lit("HOT").alias("ComputerName"), (start + F.make_dt_interval(secs=F.col("id") / 10)).alias("rdp_time")
+        )
+        cold = spark.range(n_cold).select(
+            F.concat(F.lit("H"), (F.col("id") % 200).cast("string")).alias("ComputerName"),
+            (start + F.make_dt_interval(secs=F.col("id") * 60)).alias("rdp_time"),
+        )
+        logons = hot.unionByName(cold).repartition(8)
+        events = logons.select("ComputerName", (F.col("rdp_time") + F.make_dt_interval(secs=F.lit(5))).alias("priv_time"))
+        pairs = correlate_logon_events(logons, events.repartition(8))
+        count = pairs._jdf.queryExecution().executedPlan().execute().count()
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Hot logon i pairs with every hot event j where event j (at j/10 + 5 s) is not before logon i.
+    hot_pairs = sum(n_hot - max(0, i - 50) for i in range(n_hot))
+    assert count == hot_pairs + n_cold
+    assert "SortMergeJoin(skew=true)" in plan
