@@ -1,8 +1,12 @@
-"""Generated message bodies: Spark's reading must agree with Python's ``json`` module.
+"""Generated inputs checked against plain Python.
 
-The bodies are made up for the tests: JSON objects with repeated keys, nested
+Message bodies: Spark's reading must agree with Python's ``json`` module. The
+bodies are made up for the tests: JSON objects with repeated keys, nested
 arrays, stray brackets, text after the value, odd white space and bytes that
 are not UTF-8.
+
+Latest records: the salted two-level cut must equal a plain sort per topic,
+whatever the partitioning, ties and copies.
 """
 
 from __future__ import annotations
@@ -70,3 +74,36 @@ def test_status_decode_and_suspicion_match_python(spark, raws):
         want = BF.decode(raw, fields)
         assert decoded[i] == tuple(want[f] for f in fields), raw
         assert flags[i] == BF.suspicious("login_logs", raw), raw
+
+
+rows_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["hot", "hot", "hot", "hot", "warm", "cold"]),
+        st.integers(0, 3),
+        st.integers(0, 400),
+        st.integers(0, 50),
+        st.integers(1, 3),
+    ),
+    min_size=1,
+    max_size=300,
+    unique_by=lambda r: (r[0], r[1], r[2]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows_strategy, st.integers(1, 12), st.integers(1, 9))
+def test_latest_records_match_a_plain_sort(spark, rows, n, parts):
+    from datetime import datetime, timedelta, timezone
+
+    from vigilo.operators.monitor import latest_per_topic
+
+    base = datetime(2025, 6, 3, tzinfo=timezone.utc)
+    # Made-up records: arrival times collide on purpose, and each record is landed 1 to 3 times.
+    data = [(t, p, o, base + timedelta(seconds=s), b"x") for t, p, o, s, copies in rows for _ in range(copies)]
+    df = spark.createDataFrame(data, ENVELOPE_SCHEMA).repartition(parts)
+    got = sorted((r[0], r[1], r[2]) for r in plain_rows(latest_per_topic(df, n)))
+    expected = []
+    for topic in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == topic), key=lambda r: (r[3], r[1], r[2]), reverse=True)
+        expected += [(r[0], r[1], r[2]) for r in mine[:n]]
+    assert got == sorted(expected)
