@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.config import LOGIN_SCHEMA, PRIVILEGE_SCHEMA, PROCESS_SCHEMA
-from vigilo.functions.json import is_json, lossy_text, object_parse_ok, parse_object_array, with_body_json
+from vigilo.functions.json import (
+    BODY_COLUMNS,
+    lossy_text,
+    object_parse_ok,
+    parse_object_array,
+    with_body_json,
+)
 from vigilo.functions.time import parse_event_time
 
 ENVELOPE_KEEP = ("partition", "offset", "ingest_ts")
@@ -78,7 +84,8 @@ def with_event_time(df: DataFrame, source: str = "timestamp", target: str = "eve
 
 def with_raw_text(envelope: DataFrame) -> DataFrame:
     """Add ``raw`` (the body as text, invalid UTF-8 replaced) and ``is_json``."""
-    return envelope.withColumn("raw", lossy_text("value")).withColumn("is_json", is_json("value"))
+    parsed = with_body_json(envelope).withColumn("raw", lossy_text("value"))
+    return parsed.withColumn("is_json", F.col("_is_json")).drop(*BODY_COLUMNS)
 
 
 def decode_any(envelope: DataFrame) -> DataFrame:
