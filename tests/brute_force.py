@@ -333,3 +333,23 @@ def encode(obj_items) -> dict:
 def iso_ms(us: int) -> str:
     dt = EPOCH + timedelta(microseconds=us)
     return dt.strftime("%Y-%m-%dT%H:%M:%S.") + f"{dt.microsecond // 1000:03d}Z"
+
+
+def host_key(host):
+    if host is None:
+        return None
+    return host.split(".")[0].replace("-", "").upper()
+
+
+def correlate_normalized(folder):
+    logons = [(host_key(r[3]), r[4]) for r in rdp_logons(folder) if r[3] is not None and r[4] is not None]
+    events = [(host_key(e[2]), e[3]) for e in privilege_events(folder) if e[2] is not None and e[3] is not None]
+    by_host = defaultdict(list)
+    for h, p in events:
+        by_host[h].append(p)
+    return [
+        (h, t, p, "rdp_privilege_correlation", "high", "T1078")
+        for h, t in logons
+        for p in by_host.get(h, [])
+        if t <= p <= t + 600 * SECOND
+    ]

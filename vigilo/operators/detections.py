@@ -189,6 +189,17 @@ def brute_force_alerts(windows: DataFrame, threshold: int = BRUTE_FORCE_THRESHOL
     )
 
 
+def host_key(host: Column | str = "ComputerName") -> Column:
+    """A host name reduced to compare different spellings of one machine.
+
+    The part before the first dot, without hyphens, upper-cased:
+    ``desktop7k2qx9a.corp.example.net`` and ``DESKTOP-7K2QX9A`` both give
+    ``DESKTOP7K2QX9A``. Null stays null.
+    """
+    h = F.col(host) if isinstance(host, str) else host
+    return F.upper(F.translate(F.substring_index(h, ".", 1), "-", ""))
+
+
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 

@@ -195,6 +195,15 @@ def correlate_rdp_privilege(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.correlate_logon_events(_rdp(spark, source_dir), priv)
 
 
+def correlate_rdp_privilege_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remote-desktop logons paired with privilege events within ten minutes on the same
+    machine however its name is spelled: hosts compare by ``host_key`` (no domain suffix,
+    no hyphens, upper case), which becomes ``ComputerName`` in the output."""
+    rdp = _rdp(spark, source_dir).withColumn("ComputerName", R.host_key("ComputerName"))
+    priv = D.distinct_messages(R.privilege_events(_privileges(spark, source_dir)))
+    return R.correlate_logon_events(rdp, priv.withColumn("ComputerName", R.host_key("ComputerName")))
+
+
 def correlate_rdp_process(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remote-desktop logons paired with any process start on the same host within ten minutes."""
     procs = D.distinct_messages(R.privilege_events(_processes(spark, source_dir)))
