@@ -31,15 +31,15 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def check_envelope(spark: SparkSession, path: str) -> None:
-    """Fail unless every file under ``path`` has exactly the envelope columns and types.
+def check_envelope(spark: SparkSession, *paths: str) -> None:
+    """Fail unless every file under ``paths`` has exactly the envelope columns and types.
 
-    Footers of all files are merged, so one odd file is enough to fail.
+    Footers of all files are merged in one pass, so one odd file is enough to fail.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
     if _shape(found) != _shape(ENVELOPE_SCHEMA):
         raise EnvelopeSchemaError(
-            f"{path} has columns {_shape(found)}, expected {_shape(ENVELOPE_SCHEMA)}"
+            f"{', '.join(paths)} have columns {_shape(found)}, expected {_shape(ENVELOPE_SCHEMA)}"
         )
 
 
@@ -57,7 +57,10 @@ def read_topics(
     check_schema: bool = True,
 ) -> DataFrame:
     """Union of several landed topics, each row keeping its own topic."""
-    frames = [read_topic(spark, topic_path(source_dir, t), check_schema) for t in topics]
+    paths = [topic_path(source_dir, t) for t in topics]
+    if check_schema:
+        check_envelope(spark, *paths)
+    frames = [read_topic(spark, p, check_schema=False) for p in paths]
     return reduce(DataFrame.unionByName, frames)
 
 
