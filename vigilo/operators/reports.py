@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LATE_SECONDS = 60
@@ -90,3 +90,20 @@ def arrival_lateness(events: DataFrame) -> DataFrame:
         F.count_if(F.col("_delay") > VERY_LATE_SECONDS * 1_000_000).alias("very_late"),
         (F.max("_delay") / F.lit(1_000_000.0)).alias("max_delay_seconds"),
     )
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def alerts_per_day(dated: DataFrame) -> DataFrame:
+    """Alerts per alert topic and UTC day: ``alert_topic, day, alerts``.
+
+    ``dated`` has one row per alert with ``alert_topic`` and ``alert_time``, the
+    time the alert describes; alerts whose time is unreadable count under a
+    null day.
+    """
+    return dated.groupBy("alert_topic", utc_day(F.col("alert_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts")
+    )

@@ -10,6 +10,8 @@ the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -347,3 +349,20 @@ def arrival_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
         *MESSAGE_KEY, "ingest_ts", parse_event_time(member_string("timestamp")).alias("event_time")
     ).distinct()
     return REP.arrival_lateness(events)
+
+
+def alerts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts per alert topic and UTC day, each alert dated by the event it describes:
+    the login for country alerts, the window start for brute force, the process start
+    for process alerts and the logon for correlations."""
+    alerts = _alerts_by_topic(spark, source_dir)
+    times = {
+        GEO_ALERT_TOPIC: parse_event_time("timestamp"),
+        BRUTE_FORCE_ALERT_TOPIC: F.col("start_time"),
+        PROCESS_ALERT_TOPIC: parse_event_time("timestamp"),
+        CORRELATION_ALERT_TOPIC: F.col("rdp_time"),
+    }
+    dated = [
+        df.select(F.lit(topic).alias("alert_topic"), times[topic].alias("alert_time")) for topic, df in alerts.items()
+    ]
+    return REP.alerts_per_day(reduce(DataFrame.unionByName, dated))
