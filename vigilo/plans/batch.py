@@ -36,7 +36,7 @@ from vigilo.operators import encode as E
 from vigilo.operators import monitor as M
 from vigilo.operators import quality as Q
 from vigilo.operators import reports as REP
-from vigilo.plans.workspace import run_dir, shared_root
+from vigilo.plans.workspace import run_dir
 from vigilo.sinks.tables import land_topics as land_into
 from vigilo.sinks.tables import split_by_status
 from vigilo.sources.topics import read_topic as read_landed
@@ -93,7 +93,9 @@ def land_topics(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of every message; usable ones go to a clean table, the rest to quarantine."""
     root = run_dir(spark, "validate_records")
-    clean, quarantine = split_by_status(_all_topics(spark, source_dir), root + "/clean", root + "/quarantine")
+    clean, quarantine = split_by_status(
+        _all_topics(spark, source_dir), root + "/clean", root + "/quarantine", root + "/checked"
+    )
     ok = clean.select(*MESSAGE_KEY, F.lit("ok").alias("status"))
     return ok.unionByName(quarantine.select(*MESSAGE_KEY, "status"))
 
@@ -236,11 +238,13 @@ def _alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFram
     """The four alert kinds over the whole history, keyed by their alert topic.
 
     Three kinds read logins, so the login topic is decoded and merged once
-    and checkpointed to the shared checkpoint folder; the three branches read
-    that instead of each parsing every login body again.
+    into a Parquet table in the shared folder; the three branches read only
+    the columns they need from it instead of each parsing every login body
+    again.
     """
-    shared_root(spark)
-    logins = D.distinct_messages(_logins(spark, source_dir)).checkpoint()
+    path = run_dir(spark, "decoded_logins") + "/logins"
+    D.distinct_messages(_logins(spark, source_dir)).write.mode("errorifexists").parquet(path)
+    logins = spark.read.parquet(path)
     failed = R.failed_logins(logins).select("src_ip", "event_time").filter(F.col("event_time").isNotNull())
     rdp = R.rdp_logons(logins).select("ComputerName", "rdp_time")
     priv = D.distinct_messages(R.privilege_events(_privileges(spark, source_dir)))
