@@ -3,7 +3,8 @@
 Each job streams the topic tables from start to end (``availableNow``) into
 Parquet sinks with their own checkpoints under the session's shared
 checkpoint folder, waits for the queries to finish, and returns what the
-sinks hold as a batch DataFrame. Pointing the same queries at a landing
+sinks hold as a batch DataFrame. Stateful queries run on the RocksDB state
+store unless the session names another one. Pointing the same queries at a landing
 folder or Kafka with a processing-time trigger runs them continuously.
 """
 
@@ -33,6 +34,7 @@ from vigilo.sinks.streams import write_stream
 from vigilo.sources.topics import read_topic_stream, read_topics, read_topics_stream, topic_path
 from vigilo.streaming import detections as S
 from vigilo.streaming.monitor import read_snapshot, start_live_monitor
+from vigilo.streaming.settings import default_state_store
 
 
 def _stream(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
@@ -41,7 +43,8 @@ def _stream(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
 
 def _run_to_sink(spark: SparkSession, job: str, alerts: DataFrame) -> DataFrame:
     root = run_dir(spark, job)
-    query = write_stream(alerts, root + "/sink", root + "/checkpoint", available_now=True)
+    with default_state_store(spark):
+        query = write_stream(alerts, root + "/sink", root + "/checkpoint", available_now=True)
     S.await_all([query])
     return spark.read.schema(alerts.schema).parquet(root + "/sink")
 
@@ -87,7 +90,8 @@ def _run_detection_job(spark: SparkSession, source_dir: str, job: str, as_writte
         _stream(spark, source_dir, correlated),
         as_written=as_written,
     )
-    queries = S.start_detections(streams, root + "/topics", root + "/checkpoints", available_now=True)
+    with default_state_store(spark):
+        queries = S.start_detections(streams, root + "/topics", root + "/checkpoints", available_now=True)
     S.await_all(queries)
     topics = [GEO_ALERT_TOPIC, BRUTE_FORCE_ALERT_TOPIC, PROCESS_ALERT_TOPIC, CORRELATION_ALERT_TOPIC]
     frames = [spark.read.schema("alert_topic string, value string").parquet(f"{root}/topics/{t}") for t in topics]

@@ -10,6 +10,9 @@ chosen before the first start.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,3 +37,31 @@ def configure_streaming(spark: SparkSession, state_partitions: int | None = None
     """
     for key, value in streaming_settings(state_partitions, rocksdb).items():
         spark.conf.set(key, value)
+
+
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def default_state_store(spark: SparkSession) -> Iterator[None]:
+    """Start queries inside this block on RocksDB, unless the session names a state store.
+
+    A streaming query copies the session's settings when it starts, so the
+    session is restored as soon as the block ends while the queries started in
+    it keep RocksDB for their whole life (and their checkpoint records it).
+    """
+    if spark.conf.get(PROVIDER_CONF, None) is not None:
+        yield
+        return
+    chosen = streaming_settings()
+    previous = {k: spark.conf.get(k, None) for k in chosen}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
