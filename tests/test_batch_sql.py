@@ -38,6 +38,7 @@ JOBS = {
     "process_alerts_child": Q.PROCESS_CHILD_ALERTS_SQL,
     "correlate_rdp_privilege": Q.RDP_PRIVILEGE_PAIRS_SQL,
     "correlate_rdp_process": Q.RDP_PROCESS_PAIRS_SQL,
+    "correlate_rdp_privilege_normalized": Q.NORMALIZED_RDP_PRIVILEGE_PAIRS_SQL,
     "failed_login_windows": Q.FAILED_LOGIN_WINDOWS_SQL,
     "brute_force_alerts": Q.BRUTE_FORCE_ALERTS_SQL,
     "failed_login_tumbling": Q.FAILED_LOGIN_TUMBLING_SQL,

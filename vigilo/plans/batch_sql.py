@@ -185,6 +185,24 @@ WHERE o.priv_time BETWEEN l.rdp_time AND l.rdp_time + INTERVAL 10 MINUTE"""
 
 
 RDP_PRIVILEGE_PAIRS_SQL = _correlation("privileges_logs", PRIVILEGE_FIELDS)
+
+
+def _host_key(expr: str) -> str:
+    """Host name without domain suffix or hyphens, upper case."""
+    return f"upper(replace(split_part({expr}, '.', 1), '-', ''))"
+
+
+NORMALIZED_RDP_PRIVILEGE_PAIRS_SQL = f"""WITH {_LOGINS},
+{_decoded("privileges_logs", PRIVILEGE_FIELDS, "events")},
+logons AS (
+  SELECT {_host_key('"ComputerName"')} AS host, {_time('"timestamp"')} AS rdp_time FROM decoded
+  WHERE "EventCode" = '4624' AND "LogonType" = '10'
+),
+other AS (SELECT {_host_key('"ComputerName"')} AS host, {_time('"timestamp"')} AS priv_time FROM events)
+SELECT l.host AS "ComputerName", l.rdp_time, o.priv_time, 'rdp_privilege_correlation' AS alert_type,
+  'high' AS severity, 'T1078' AS mitre_technique
+FROM logons l JOIN other o ON l.host = o.host
+WHERE o.priv_time BETWEEN l.rdp_time AND l.rdp_time + INTERVAL 10 MINUTE"""
 RDP_PROCESS_PAIRS_SQL = _correlation("process_creation_logs", PROCESS_FIELDS)
 
 _ALL_TOPICS = [
