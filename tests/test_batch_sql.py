@@ -51,6 +51,9 @@ JOBS = {
     "topic_summary_all": Q.TOPIC_SUMMARY_SQL,
     "suspicion_rate_all": Q.SUSPICION_RATES_SQL,
     "overall_summary_all": Q.OVERALL_SUMMARY_SQL,
+    "top_attacking_sources": Q.TOP_ATTACKING_SOURCES_SQL,
+    "arrival_lateness": Q.ARRIVAL_LATENESS_SQL,
+    "alerts_per_day": Q.ALERTS_PER_DAY_SQL,
 }
 EPOCH = datetime.datetime(1970, 1, 1)
 

@@ -254,7 +254,8 @@ def _checked(source: str) -> str:
 txt AS (SELECT *, try(decode(value)) AS body FROM base),
 valid AS (
   SELECT topic, "partition", "offset", json_type(body) AS root,
-    json_type(body, '$.severity') AS severity_type, json_extract_string(body, '$.severity') AS severity
+    json_type(body, '$.severity') AS severity_type, json_extract_string(body, '$.severity') AS severity,
+    json_type(body, '$.timestamp') AS ts_type, json_extract_string(body, '$.timestamp') AS ts
   FROM txt WHERE body IS NOT NULL AND json_valid(body) AND NOT {_NOT_A_NUMBER}
 ),
 repeated AS (
@@ -265,7 +266,7 @@ repeated AS (
   GROUP BY v.topic, v."partition", v."offset", t.parent, t.key HAVING count(*) > 1
 ),
 checked AS (
-  SELECT x.*, v.severity_type, v.severity,
+  SELECT x.*, v.severity_type, v.severity, v.ts_type, v.ts,
     CASE WHEN x.value IS NULL THEN 'null_body'
          WHEN x.body IS NULL THEN 'bad_utf8'
          WHEN v."offset" IS NULL OR r."offset" IS NOT NULL THEN 'not_json'
@@ -318,3 +319,38 @@ FROM ({TOPIC_SUMMARY_SQL})"""
 INSTALL_SUSPICION_RATE_SQL = f"""SELECT total, suspicious,
   CASE WHEN total > 0 THEN CAST(round_even(100.0 * suspicious / total, 0) AS INTEGER) END AS rate_pct
 FROM ({RECENT_TOPIC_SUMMARY_SQL}) WHERE topic = 'system_install_logs'"""
+
+
+ARRIVAL_LATENESS_SQL = f"""WITH {_checked("SELECT DISTINCT * FROM (" + _union(_ALL_TOPICS) + ")")},
+events AS (
+  SELECT topic, ingest_ts, CASE WHEN status = 'ok' AND ts_type = 'VARCHAR' THEN {_time("ts")} END AS event_time
+  FROM checked
+),
+delays AS (SELECT topic, event_time, epoch_us(ingest_ts) - epoch_us(event_time) AS d FROM events)
+SELECT topic, count(*) AS messages, count_if(event_time IS NULL) AS unreadable, count_if(d < 0) AS early,
+  count_if(d >= 0 AND d <= 60000000) AS on_time, count_if(d > 60000000) AS late,
+  count_if(d > 3600000000) AS very_late, max(d) / 1000000.0 AS max_delay_seconds
+FROM delays GROUP BY topic"""
+
+ALERTS_PER_DAY_SQL = f"""SELECT alert_topic, CAST(alert_time AS DATE) AS day, count(*) AS alerts FROM (
+  SELECT 'geo_login' AS alert_topic, {_time('"timestamp"')} AS alert_time FROM ({GEO_VIOLATIONS_SQL})
+  UNION ALL SELECT 'proc_login', start_time FROM ({BRUTE_FORCE_ALERTS_SQL})
+  UNION ALL SELECT 'proc_exec', {_time('"timestamp"')} FROM ({PROCESS_ALERTS_SQL})
+  UNION ALL SELECT 'rdp_priv', rdp_time FROM ({RDP_PRIVILEGE_PAIRS_SQL})
+) GROUP BY ALL"""
+
+TOP_ATTACKING_SOURCES_SQL = f"""WITH {_LOGINS},
+failed AS (
+  SELECT src_ip, "ComputerName" AS host, geo, {_time('"timestamp"')} AS t FROM decoded WHERE success = false
+),
+windows AS (SELECT src_ip, count(*) AS n FROM ({BRUTE_FORCE_ALERTS_SQL}) GROUP BY src_ip),
+activity AS (
+  SELECT src_ip, count(*) AS failed_logins, count(DISTINCT host) AS target_hosts, count(DISTINCT geo) AS countries,
+    min(t) AS first_failure, max(t) AS last_failure
+  FROM failed GROUP BY src_ip
+)
+SELECT row_number() OVER (ORDER BY a.failed_logins DESC, a.src_ip ASC NULLS FIRST) AS rank, a.src_ip,
+  a.failed_logins, coalesce(w.n, 0) AS brute_force_windows, a.target_hosts, a.countries, a.first_failure,
+  a.last_failure
+FROM activity a LEFT JOIN windows w ON a.src_ip IS NOT DISTINCT FROM w.src_ip
+ORDER BY rank LIMIT 20"""
