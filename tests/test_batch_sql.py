@@ -54,6 +54,7 @@ JOBS = {
     "top_attacking_sources": Q.TOP_ATTACKING_SOURCES_SQL,
     "arrival_lateness": Q.ARRIVAL_LATENESS_SQL,
     "alerts_per_day": Q.ALERTS_PER_DAY_SQL,
+    "host_activity": Q.HOST_ACTIVITY_SQL,
 }
 EPOCH = datetime.datetime(1970, 1, 1)
 

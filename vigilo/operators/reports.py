@@ -107,3 +107,36 @@ def alerts_per_day(dated: DataFrame) -> DataFrame:
     return dated.groupBy("alert_topic", utc_day(F.col("alert_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("alerts")
     )
+
+
+HOST_ACTIVITY_COLUMNS = ["host", "rdp_logons", "privilege_events", "process_starts", "correlations", "first_rdp", "last_rdp"]
+
+
+def host_activity(rdp: DataFrame, privileges: DataFrame, processes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per host: remote-desktop logons (and the first and last), privilege events,
+    process starts and logon-privilege correlations.
+
+    Each input has a ``host`` column (one row per message, or per pair for
+    ``pairs``; ``rdp`` also has ``rdp_time``). The four are stacked as rows of
+    counts and summed per host, so a busy host is pre-aggregated on every task
+    instead of being joined four ways.
+    """
+    zero = F.lit(0).cast("long")
+    no_time = F.lit(None).cast("timestamp")
+
+    def counts(df: DataFrame, column: str, first=no_time, last=no_time) -> DataFrame:
+        values = {c: zero for c in HOST_ACTIVITY_COLUMNS[1:5]}
+        values[column] = F.lit(1).cast("long")
+        return df.select("host", *[v.alias(c) for c, v in values.items()], first.alias("first_rdp"), last.alias("last_rdp"))
+
+    stacked = (
+        counts(rdp, "rdp_logons", F.col("rdp_time"), F.col("rdp_time"))
+        .unionByName(counts(privileges, "privilege_events"))
+        .unionByName(counts(processes, "process_starts"))
+        .unionByName(counts(pairs, "correlations"))
+    )
+    return stacked.groupBy("host").agg(
+        *[F.sum(c).cast("long").alias(c) for c in HOST_ACTIVITY_COLUMNS[1:5]],
+        F.min("first_rdp").alias("first_rdp"),
+        F.max("last_rdp").alias("last_rdp"),
+    )

@@ -370,3 +370,19 @@ def alerts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
         df.select(F.lit(topic).alias("alert_topic"), times[topic].alias("alert_time")) for topic, df in alerts.items()
     ]
     return REP.alerts_per_day(reduce(DataFrame.unionByName, dated))
+
+
+def host_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per machine (host names compared without domain, hyphens or case): remote-desktop
+    logons with the first and last, privilege events, process starts and logon-privilege
+    correlations."""
+    rdp = _rdp(spark, source_dir).select(R.host_key("ComputerName").alias("host"), "rdp_time")
+    privs = D.distinct_messages(_privileges(spark, source_dir).select(*PO, "ComputerName"))
+    procs = D.distinct_messages(_processes(spark, source_dir).select(*PO, "ComputerName"))
+    pairs = correlate_rdp_privilege_normalized(spark, source_dir).select(F.col("ComputerName").alias("host"))
+    return REP.host_activity(
+        rdp,
+        privs.select(R.host_key("ComputerName").alias("host")),
+        procs.select(R.host_key("ComputerName").alias("host")),
+        pairs,
+    )

@@ -354,3 +354,22 @@ SELECT row_number() OVER (ORDER BY a.failed_logins DESC, a.src_ip ASC NULLS FIRS
   a.last_failure
 FROM activity a LEFT JOIN windows w ON a.src_ip IS NOT DISTINCT FROM w.src_ip
 ORDER BY rank LIMIT 20"""
+
+HOST_ACTIVITY_SQL = f"""WITH {_LOGINS},
+{_decoded("privileges_logs", PRIVILEGE_FIELDS, "privs")},
+{_decoded("process_creation_logs", PROCESS_FIELDS, "procs")},
+rdp AS (
+  SELECT {_host_key('"ComputerName"')} AS host, {_time('"timestamp"')} AS rdp_time FROM decoded
+  WHERE "EventCode" = '4624' AND "LogonType" = '10'
+),
+stacked AS (
+  SELECT host, 1 AS rdp_logons, 0 AS privilege_events, 0 AS process_starts, 0 AS correlations,
+    rdp_time AS first_rdp, rdp_time AS last_rdp FROM rdp
+  UNION ALL SELECT {_host_key('"ComputerName"')}, 0, 1, 0, 0, NULL, NULL FROM privs
+  UNION ALL SELECT {_host_key('"ComputerName"')}, 0, 0, 1, 0, NULL, NULL FROM procs
+  UNION ALL SELECT "ComputerName", 0, 0, 0, 1, NULL, NULL FROM ({NORMALIZED_RDP_PRIVILEGE_PAIRS_SQL})
+)
+SELECT host, CAST(sum(rdp_logons) AS BIGINT) AS rdp_logons, CAST(sum(privilege_events) AS BIGINT) AS privilege_events,
+  CAST(sum(process_starts) AS BIGINT) AS process_starts, CAST(sum(correlations) AS BIGINT) AS correlations,
+  min(first_rdp) AS first_rdp, max(last_rdp) AS last_rdp
+FROM stacked GROUP BY host"""
