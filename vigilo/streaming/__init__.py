@@ -1 +1 @@
-"""Structured Streaming jobs: detection streams, the detection job and the live monitor."""
+"""Structured Streaming jobs: detection streams, the detection job, the live monitor and state-store settings."""
