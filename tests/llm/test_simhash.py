@@ -60,3 +60,12 @@ def test_empty_table_and_null_ids(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b c", None, None, None), (7, "a b c", None, None, None), (None, "other", None, None, None)], SCHEMA)
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect()) == [(0, 0), (0, 7), (7, 7)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d", "x", "", ""), (1, "a b c d", "x", "", ""), (None, "A b\nc d", None, None, None), (2, "quite another text", "", "", ""), (3, None, "", "", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert len(kept.collect()) == 3 and {(r.text or "")[:1].lower() for r in kept.collect()} == {"a", "q", ""}
+    assert simhash.keep_one(docs.limit(0)).count() == 0

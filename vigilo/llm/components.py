@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     ends = edges.select(F.col(first).alias("x"), F.col(second).alias("y")).where("x <> y")
-    links = ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    links = staged(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "components")
     before = None
     while True:
         links = staged(_stars(_stars(links, True), False), "components")

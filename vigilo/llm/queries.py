@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigilo.llm import quality_rules, simhash
+from vigilo.llm import cotraining, decontamination, language, licenses, mixing, quality_rules, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +21,54 @@ def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of good quality of every document, by text and metadata."""
+    docs = _table(spark, folder, "documents")
+    return cotraining.score(docs, cotraining.fit(docs, _table(spark, folder, "labels")))
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, comma-joined."""
+    kinds = F.array(*(F.lit(kind) for kind, *_ in secrets.KINDS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, counted by kind, and how many of them look live."""
+    found = secrets.scan(_table(spark, folder, "documents"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda s: s["kind"] < len(secrets.BASE_KINDS))
+    live = F.size(F.filter("spans", lambda s: ~F.array_contains(F.col("examples"), s["key"]))).cast("long")
+    return found.select(
+        "doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(secrets.BASE_KINDS)),
+        F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"), live.alias("n_live"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mix, as one row for each time a document is seen."""
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "mix_epoch", "mix_block")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them, by checksum of the id, is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identify(docs, language.fit_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licence texts and notices in every document."""
+    return licenses.scan(_table(spark, folder, "documents"), licenses.known_licenses(spark))

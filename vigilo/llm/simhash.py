@@ -177,3 +177,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", shingle_words: int
     return prints.join(by_print, F.col("fingerprint") == F.col("print"), "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate group, all columns kept.
+
+    Rows are told apart by their place in a staged copy, so null and repeated
+    ids do no harm.
+    """
+    whole = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    rows = staged(docs.select(whole, F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    groups = near_duplicates(rows.select("row", F.col("doc.text").alias("text")), "row", shingle_words, max_bits)
+    others = groups.where("row <> component_id").select("row")
+    return rows.join(others, "row", "left_anti").select("doc.*")
