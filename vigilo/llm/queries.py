@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import cotraining, decontamination, language, licenses, mixing, quality_rules, secrets, simhash
+from vigilo.llm import cotraining, decontamination, language, licenses, mixing, quality_rules, repeats, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Known licence texts and notices in every document."""
     return licenses.scan(_table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"))
