@@ -54,7 +54,7 @@ ALERT_TOPICS = {"proc_login", "geo_login", "proc_exec"}
 MONITORED = ["login_logs", "process_creation_logs", "system_install_logs", "user_create_logs"]
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECOND = 1_000_000
-TIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$", re.ASCII)
+TIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?", re.ASCII)
 
 
 def micros(dt: datetime) -> int:
@@ -155,7 +155,7 @@ def decode(value: bytes | None, fields: list[str]) -> dict:
 
 
 def event_time(text) -> int | None:
-    if not isinstance(text, str) or not TIME_RE.match(text):
+    if not isinstance(text, str) or not TIME_RE.fullmatch(text):
         return None
     t = text.replace(" ", "T", 1)
     zone = timezone.utc

@@ -6,6 +6,8 @@ import inspect
 from collections import Counter
 
 import brute_force as BF
+import json
+
 import pytest
 from conftest import data_root, plain_rows
 from pyspark.sql import functions as F
@@ -75,6 +77,50 @@ def test_envelope_schema_mismatch_fails(spark, scratch_dir):
         read_topic(spark, scratch_dir + "/bad")
 
 
+def test_one_mismatched_file_among_good_ones_fails(spark, scratch_dir):
+    from vigilo.sources.topics import EnvelopeSchemaError, read_topic
+
+    good = spark.read.parquet(f"{data_root()}/sf0.001/login_logs.parquet")
+    odd = {
+        "missing": good.drop("ingest_ts", "value"),
+        "extra": good.withColumn("note", F.lit("x")),
+        "type": good.withColumn("partition", F.col("partition").cast("long")),
+    }
+    for name, files in odd.items():
+        folder = f"{scratch_dir}/{name}"
+        good.limit(5).coalesce(1).write.parquet(folder)
+        assert read_topic(spark, folder).count() == 5
+        files.limit(5).coalesce(1).write.mode("append").parquet(folder)
+        with pytest.raises(EnvelopeSchemaError):
+            read_topic(spark, folder)
+
+
+def test_unknown_topics_are_an_error(spark):
+    from vigilo.operators import monitor
+
+    recent = monitor.flag_suspicious(spark.read.parquet(f"{data_root()}/sf0.001/login_logs.parquet"))
+    for job in (monitor.topic_feed, monitor.suspicion_rate):
+        with pytest.raises(ValueError, match="unknown topic"):
+            job(recent, "no_such_topic")
+
+
+def test_routed_events_keep_the_text_of_their_fields(spark):
+    from vigilo.config import PRIVILEGE_TOPIC
+    from vigilo.operators.encode import route_events
+
+    body = '{"EventCode":4624.0,"AccountName":{"b":1,"a":2},"Privilege":' + "9" * 50 + ',"timestamp":"2025-06-03T10:00:00Z\\n"}'
+    envelope = spark.createDataFrame([(bytearray(body.encode()),)], "value binary")
+    routed = json.loads(route_events({PRIVILEGE_TOPIC: envelope}).first()["value"])
+    assert routed == {"EventCode": "4624.0", "AccountName": '{"b":1,"a":2}', "Privilege": "9" * 50, "timestamp": "2025-06-03T10:00:00Z\n"}
+
+
+def test_event_times_end_where_the_text_ends(spark):
+    from vigilo.functions.time import parse_event_time
+
+    rows = spark.createDataFrame([("2025-06-03T10:00:00Z",), ("2025-06-03T10:00:00Z\n",), ("2025-06-03T10:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_event_time("t")).collect()] == [False, True, True]
+
+
 def test_correlation_is_exact_on_the_sort_merge_path_with_skew_splitting(spark):
     folder = f"{data_root()}/odd"
     settings = {

@@ -168,26 +168,6 @@ def member_string(field: str) -> Column:
     return F.when(is_string, F.try_variant_get(member, "$", "string"))
 
 
-def decode_json_object(schema: T.StructType) -> Column:
-    """The declared fields of an object body as a struct, from ``with_body_json`` columns.
-
-    String fields get strings as sent and the compact JSON text of any other
-    value; boolean fields are set only by a JSON boolean. Null unless the body
-    is a valid object.
-    """
-    payload = F.when(F.col("_is_object"), F.col("_json"))
-    fields = []
-    for f in schema.fields:
-        path = "$['" + f.name.replace("'", "\\'") + "']"
-        member = F.try_variant_get(payload, path, "variant")
-        if isinstance(f.dataType, T.BooleanType):
-            value = F.when(F.schema_of_variant(member) == F.lit("BOOLEAN"), F.try_variant_get(member, "$", "boolean"))
-        else:
-            value = F.when(~F.is_variant_null(member), F.try_variant_get(member, "$", "string"))
-        fields.append(value.alias(f.name))
-    return F.when(F.col("_is_object"), F.struct(*fields))
-
-
 def is_json(value: Column | str) -> Column:
     """True when the body is valid UTF-8 holding exactly one JSON value with no repeated key.
 

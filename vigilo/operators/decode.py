@@ -33,9 +33,9 @@ def distinct_messages(df: DataFrame, key: Sequence[str] = ("partition", "offset"
     Landed copies of a message share its key and are identical in every
     column, and every column here is computed from the message alone, so
     grouping on all columns equals grouping on the key. Grouping on all
-    columns keeps Spark's hash aggregation, which skips its map-side pass on
-    its own when rows barely repeat; ``dropDuplicates`` would fall back to
-    sort aggregation for string columns.
+    columns keeps Spark's hash aggregation; ``dropDuplicates`` would fall back
+    to sort aggregation for string columns. A landed message table holds each
+    message once and needs no merging.
     """
     missing = [k for k in key if k not in df.columns]
     if missing:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.config import ALERT_JSON_OPTIONS, TOPIC_SCHEMAS
-from vigilo.functions.json import decode_json_object, with_body_json
+from vigilo.functions.json import with_body_json
+from vigilo.operators.decode import decode_events
 
 
 def encode_json(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,19 +43,16 @@ def route_events(
 
     Only bodies that are one valid UTF-8 JSON object without repeated keys are
     routed. Each becomes a compact object of its declared fields that are not
-    null, in declared order. Fields are read from the same parse that checks
-    the body.
+    null, in declared order, with the text that the decoders give them.
     """
     frames = []
     for topic, envelope in envelopes.items():
         schema = schemas[topic]
-        fields = [f.name for f in schema.fields]
-        parsed = with_body_json(envelope.select(*keep, "value"))
-        decoded = parsed.filter(F.col("_is_object")).select(*keep, decode_json_object(schema).alias("e"))
-        encoded = decoded.select(
+        valid = with_body_json(envelope.select(*keep, "value")).filter(F.col("_is_object")).select(*keep, "value")
+        encoded = decode_events(valid, schema, keep).select(
             *keep,
             F.lit(topic).alias("topic"),
-            F.to_json(F.struct(*[F.col(f"e.{f}").alias(f) for f in fields]), ALERT_JSON_OPTIONS).alias("value"),
+            F.to_json(F.struct(*[f.name for f in schema.fields]), ALERT_JSON_OPTIONS).alias("value"),
         )
         frames.append(encoded)
     return reduce(DataFrame.unionByName, frames)

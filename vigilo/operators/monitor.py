@@ -15,6 +15,7 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,15 +119,32 @@ def latest_per_group(
 
 def latest_per_topic(records: DataFrame, n: int = RECENT_PER_TOPIC) -> DataFrame:
     """Each topic's ``n`` most recently arrived distinct records (arrival is
-    ``ingest_ts, partition, offset``), or all of them when there are fewer."""
-    return latest_per_group(records, n, ("topic",))
+    ``ingest_ts, partition, offset``), or all of them when there are fewer.
+
+    Records are ranked without their bodies first. That gives each topic's
+    cut-off time, one value per topic, and bodies are read only from there on.
+    """
+    ranked = latest_per_group(records.select("topic", *ARRIVAL_ORDER), n, ("topic",))
+    cuts = ranked.groupBy("topic").agg(F.min("ingest_ts").alias("since")).collect()
+    if not cuts:
+        return records.limit(0)
+    recent = reduce(Column.__or__, [(F.col("topic") == c.topic) & (F.col("ingest_ts") >= F.lit(c.since)) for c in cuts])
+    return latest_per_group(records.filter((F.col("ingest_ts") >= F.lit(min(c.since for c in cuts))) & recent), n, ("topic",))
+
+
+def _check_topic(topic: str) -> None:
+    known = [name for name, _ in TOPIC_CATALOG]
+    if topic not in known:
+        raise ValueError(f"unknown topic {topic!r}; the catalog has {', '.join(known)}")
 
 
 def topic_feed(recent: DataFrame, topic: str) -> DataFrame:
     """One topic's records newest first: ``position`` (1 for the latest), ``raw``, ``is_suspicious``.
 
-    ``recent`` is already cut to a bounded number of records per topic.
+    ``recent`` is already cut to a bounded number of records per topic. A
+    topic outside the catalog is an error.
     """
+    _check_topic(topic)
     flagged = recent.filter(F.col("topic") == topic)
     if "is_suspicious" not in flagged.columns:
         flagged = flag_suspicious(flagged)
@@ -199,7 +217,8 @@ def suspicion_rates(summary: DataFrame) -> DataFrame:
 
 
 def suspicion_rate(flagged: DataFrame, topic: str) -> DataFrame:
-    """Suspicious share of one topic: a single row ``total, suspicious, rate_pct``."""
+    """Suspicious share of one catalog topic: a single row ``total, suspicious, rate_pct``."""
+    _check_topic(topic)
     one = flagged.filter(F.col("topic") == topic).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_suspicious")).alias("suspicious"),

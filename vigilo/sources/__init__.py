@@ -9,7 +9,6 @@ from vigilo.sources.topics import (
     read_topic_stream,
     read_topics,
     read_topics_stream,
-    spread,
     topic_path,
 )
 
@@ -22,6 +21,5 @@ __all__ = [
     "read_topic_stream",
     "read_topics",
     "read_topics_stream",
-    "spread",
     "topic_path",
 ]

@@ -9,13 +9,18 @@ from a directory that new files land in, or from Kafka.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, EVENT_TOPICS, MESSAGE_KEY
+from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, EVENT_TOPICS
+
+
+# Files whose footers are read at the same time.
+FOOTER_READERS = 16
 
 
 class EnvelopeSchemaError(ValueError):
@@ -34,13 +39,14 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 def check_envelope(spark: SparkSession, *paths: str) -> None:
     """Fail unless every file under ``paths`` has exactly the envelope columns and types.
 
-    Footers of all files are merged in one pass, so one odd file is enough to fail.
+    Each file's own footer is read, since a merged schema hides a file that
+    lacks a column. Readers of tables that this library wrote can skip the check.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    if _shape(found) != _shape(ENVELOPE_SCHEMA):
-        raise EnvelopeSchemaError(
-            f"{', '.join(paths)} have columns {_shape(found)}, expected {_shape(ENVELOPE_SCHEMA)}"
-        )
+    files = spark.read.schema(ENVELOPE_SCHEMA).parquet(*paths).inputFiles()
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        for file, found in zip(files, pool.map(lambda f: _shape(spark.read.parquet(f).schema), files), strict=True):
+            if found != _shape(ENVELOPE_SCHEMA):
+                raise EnvelopeSchemaError(f"{file} has columns {found}, expected {_shape(ENVELOPE_SCHEMA)}")
 
 
 def read_topic(spark: SparkSession, path: str, check_schema: bool = True) -> DataFrame:
@@ -64,23 +70,6 @@ def read_topics(
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(envelope: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an envelope read over too few tasks before costly per-row work.
-
-    A topic landed as a few large files with one row group each is scanned by
-    one task per file. When the scan has fewer partitions than the cluster's
-    default parallelism, rows are hash-partitioned by message key (which is
-    deterministic, so a retried task sees the same rows). A scan that is
-    already split at least that finely, as any large table is, is returned
-    unchanged.
-    """
-    spark = envelope.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if envelope.rdd.getNumPartitions() >= target:
-        return envelope
-    return envelope.repartition(target, *[F.col(k) for k in MESSAGE_KEY])
-
-
 def _stream_glob(path: str) -> str:
     """A glob that matches ``path`` itself, so a single file works as a stream source."""
     path = path.rstrip("/")

@@ -1,10 +1,12 @@
 """Detections as streaming queries.
 
 The same rules as the batch jobs run on streaming envelopes. Landed copies
-of a message are merged with ``dropDuplicatesWithinWatermark``, so the
-deduplication state only holds keys inside the watermark horizon:
+of a message are merged:
 
-* stateless rules (country, process) deduplicate on arrival time,
+* the rules that look at one message (country, process) keep the keys of all
+  alerts raised so far, so an alert is neither lost nor repeated however late
+  or often its message arrives; streams that carry each message once, such as
+  a message table, need no such state,
 * the brute-force count deduplicates on event time, under the same
   watermark as its windows, so only failed logins move the watermark,
 * the logon-privilege join deduplicates each side on its own time and keeps
@@ -41,7 +43,6 @@ from vigilo.operators import detections as R
 from vigilo.sinks.streams import write_alerts
 
 PO = ["partition", "offset"]
-ARRIVAL_DEDUP_DELAY = "1 hour"
 # Ways a busy host's events are split in the streaming join; logons are copied to each.
 CORRELATION_SALT = 4
 
@@ -50,20 +51,24 @@ def _dedup(df: DataFrame, time_col: str, delay: str) -> DataFrame:
     return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(PO)
 
 
-def geo_alert_stream(logins: DataFrame, dedup_delay: str = ARRIVAL_DEDUP_DELAY) -> DataFrame:
-    """Country alerts from a stream of login envelopes."""
-    decoded = D.decode_logins(logins, keep=("partition", "offset", "ingest_ts"))
-    alerts = R.geo_violations(decoded, keep=("partition", "offset", "ingest_ts"))
-    return _dedup(alerts, "ingest_ts", dedup_delay).select(*R.GEO_ALERT_COLUMNS)
+def _once(alerts: DataFrame, delivered_once: bool) -> DataFrame:
+    return alerts if delivered_once else alerts.dropDuplicates(PO)
+
+
+def geo_alert_stream(logins: DataFrame, delivered_once: bool = False) -> DataFrame:
+    """Country alerts from a stream of login envelopes, without state if each is delivered once."""
+    decoded = D.decode_logins(logins, keep=PO)
+    alerts = R.geo_violations(decoded, keep=PO)
+    return _once(alerts, delivered_once).select(*R.GEO_ALERT_COLUMNS)
 
 
 def process_alert_stream(
-    processes: DataFrame, match_child: bool = False, dedup_delay: str = ARRIVAL_DEDUP_DELAY
+    processes: DataFrame, match_child: bool = False, delivered_once: bool = False
 ) -> DataFrame:
-    """Process-start alerts from a stream of process envelopes."""
-    decoded = D.decode_processes(processes, keep=("partition", "offset", "ingest_ts"))
-    alerts = R.process_alerts(decoded, match_child=match_child, keep=("partition", "offset", "ingest_ts"))
-    return _dedup(alerts, "ingest_ts", dedup_delay).select(*R.PROCESS_ALERT_COLUMNS)
+    """Process-start alerts from a stream of process envelopes, without state if each is delivered once."""
+    decoded = D.decode_processes(processes, keep=PO)
+    alerts = R.process_alerts(decoded, match_child=match_child, keep=PO)
+    return _once(alerts, delivered_once).select(*R.PROCESS_ALERT_COLUMNS)
 
 
 def brute_force_stream(
@@ -195,19 +200,24 @@ def start_detections(
 ) -> list[StreamingQuery]:
     """Start one query per alert topic, each appending encoded alerts to its topic
     (a folder under ``sink_root``, or Kafka) with its own checkpoint, so each
-    resumes independently."""
-    return [
-        write_alerts(
-            alerts,
-            topic,
-            f"{checkpoint_root}/{topic}",
-            sink_root=sink_root,
-            bootstrap_servers=bootstrap_servers,
-            available_now=available_now,
-            processing_time=processing_time,
-        )
-        for topic, alerts in streams.items()
-    ]
+    resumes independently. If one fails to start, those already started are stopped."""
+    started: list[StreamingQuery] = []
+    try:
+        for topic, alerts in streams.items():
+            started.append(write_alerts(
+                alerts,
+                topic,
+                f"{checkpoint_root}/{topic}",
+                sink_root=sink_root,
+                bootstrap_servers=bootstrap_servers,
+                available_now=available_now,
+                processing_time=processing_time,
+            ))
+    except BaseException:
+        for query in started:
+            query.stop()
+        raise
+    return started
 
 
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:

@@ -37,7 +37,9 @@ _COMMIT_ROW = T.StructType([T.StructField("complete", T.BooleanType())])
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
