@@ -159,7 +159,8 @@ def _hashed_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """``(key, start, end)`` byte spans of repeated passages in ``keyed`` (``key``, ``text``); spans may overlap."""
     runs = staged(keyed.mapInArrow(_runs_of, RUNS), "passage_runs")
-    often = runs.groupBy(F.col("anchor").alias("seen")).agg(F.count("*").alias("n")).where("n > 1")
+    # Written on its own, so that the join below can split the runs of a hot anchor over tasks.
+    often = staged(runs.groupBy(F.col("anchor").alias("seen")).agg(F.count("*").alias("n")).where("n > 1"), "passage_anchors")
     runs = runs.join(often, F.col("anchor") == F.col("seen")).withColumn("often", F.col("n") > GATHERED)
     by_text = runs.groupBy(F.col("key").alias("run_key")).agg(F.collect_set(F.struct("anchor", "start", "size", "place", "often")).alias("runs"))
     pieces = keyed.join(by_text, F.col("key") == F.col("run_key")).select("key", "text", "runs").mapInArrow(
