@@ -32,5 +32,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     a lost executor loses none of it.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
