@@ -171,7 +171,8 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     compared = gathered.where(F.size("pieces") > 1).select("pieces").mapInArrow(_compared, "key long, start long, end long")
 
     passages = pieces.where("often").select("key", "start", "piece").mapInArrow(_hashed_passages, "passage long, key long, start long, piece_start long")
-    twice = passages.groupBy(F.col("passage").alias("known")).agg(F.count("*").alias("n")).where("n > 1")
+    # Written on its own, so that the join can split a passage that very many texts share.
+    twice = staged(passages.groupBy(F.col("passage").alias("known")).agg(F.count("*").alias("n")).where("n > 1"), "passage_counts")
     counted = passages.join(twice, F.col("passage") == F.col("known")).groupBy("key", "piece_start").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
     return compared.union(counted.select("key", "start", "end"))
 
