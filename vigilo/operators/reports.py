@@ -57,17 +57,25 @@ def source_activity(failed: DataFrame, brute_force: DataFrame) -> DataFrame:
     )
 
 
-def top_sources(activity: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` addresses with the most failed logins, ranked from 1; ties go to the smaller address.
+def _most_failures() -> list[Column]:
+    return [F.desc("failed_logins"), F.asc_nulls_first("src_ip")]
 
-    The ranking is a global top-k: Spark keeps ``k`` rows per task before the
-    single final sort, so the report never gathers all addresses in one place.
+
+def of_top_sources(failed: DataFrame, k: int = 20) -> DataFrame:
+    """The failed logins of the ``k`` addresses with the most of them; ties go to the smaller address.
+
+    The choice is a global top-k: Spark keeps ``k`` rows per task before the
+    single final sort, so it never gathers all addresses in one place.
     """
-    order = [F.col("failed_logins").desc(), F.col("src_ip").asc_nulls_first()]
-    ranked = activity.orderBy(*order).limit(k)
-    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
-        "rank", *activity.columns
-    )
+    top = failed.groupBy("src_ip").agg(F.count("*").alias("failed_logins")).orderBy(*_most_failures()).limit(k)
+    chosen = F.broadcast(top.select(F.col("src_ip").alias("_top_ip")))
+    return failed.join(chosen, F.col("src_ip").eqNullSafe(F.col("_top_ip"))).drop("_top_ip")
+
+
+def ranked_sources(activity: DataFrame) -> DataFrame:
+    """A few addresses' activity with their ``rank`` by failed logins, from 1."""
+    rank = F.row_number().over(Window.orderBy(*_most_failures())).cast("int")
+    return activity.select(rank.alias("rank"), *activity.columns)
 
 
 def arrival_lateness(events: DataFrame) -> DataFrame:
@@ -100,40 +108,39 @@ def utc_day(ts: Column) -> Column:
 def alerts_per_day(dated: DataFrame) -> DataFrame:
     """Alerts per alert topic and UTC day: ``alert_topic, day, alerts``.
 
-    ``dated`` has one row per alert with ``alert_topic`` and ``alert_time``, the
-    time the alert describes; alerts whose time is unreadable count under a
-    null day.
+    ``dated`` has ``alert_topic``, ``alert_time`` (the time the alert describes)
+    and ``n``, the alerts that a row stands for; alerts whose time is
+    unreadable count under a null day.
     """
-    return dated.groupBy("alert_topic", utc_day(F.col("alert_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("alerts")
-    )
+    return dated.groupBy("alert_topic", utc_day(F.col("alert_time")).alias("day")).agg(F.sum("n").alias("alerts"))
 
 
 HOST_ACTIVITY_COLUMNS = ["host", "rdp_logons", "privilege_events", "process_starts", "correlations", "first_rdp", "last_rdp"]
 
 
-def host_activity(rdp: DataFrame, privileges: DataFrame, processes: DataFrame, pairs: DataFrame) -> DataFrame:
+def host_activity(rdp: DataFrame, privileges: DataFrame, processes: DataFrame, correlations: DataFrame) -> DataFrame:
     """Per host: remote-desktop logons (and the first and last), privilege events,
     process starts and logon-privilege correlations.
 
-    Each input has a ``host`` column (one row per message, or per pair for
-    ``pairs``; ``rdp`` also has ``rdp_time``). The four are stacked as rows of
-    counts and summed per host, so a busy host is pre-aggregated on every task
-    instead of being joined four ways.
+    Each input has a ``host`` column and one row per message (``rdp`` also has
+    ``rdp_time``), except ``correlations``, which has their number ``n`` per
+    host. The four are stacked as rows of counts and summed per host, so a
+    busy host is pre-aggregated on every task instead of being joined four ways.
     """
     zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
     no_time = F.lit(None).cast("timestamp")
 
-    def counts(df: DataFrame, column: str, first=no_time, last=no_time) -> DataFrame:
+    def counts(df: DataFrame, column: str, first=no_time, last=no_time, n=one) -> DataFrame:
         values = {c: zero for c in HOST_ACTIVITY_COLUMNS[1:5]}
-        values[column] = F.lit(1).cast("long")
+        values[column] = n
         return df.select("host", *[v.alias(c) for c, v in values.items()], first.alias("first_rdp"), last.alias("last_rdp"))
 
     stacked = (
         counts(rdp, "rdp_logons", F.col("rdp_time"), F.col("rdp_time"))
         .unionByName(counts(privileges, "privilege_events"))
         .unionByName(counts(processes, "process_starts"))
-        .unionByName(counts(pairs, "correlations"))
+        .unionByName(counts(correlations, "correlations", n=F.col("n")))
     )
     return stacked.groupBy("host").agg(
         *[F.sum(c).cast("long").alias(c) for c in HOST_ACTIVITY_COLUMNS[1:5]],

@@ -14,8 +14,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilo.config import (
+    ALLOWED_COUNTRIES,
     BRUTE_FORCE_ALERT_TOPIC,
     CORRELATION_ALERT_TOPIC,
     EVENT_TOPICS,
@@ -27,16 +29,18 @@ from vigilo.config import (
     PRIVILEGE_TOPIC,
     PROCESS_ALERT_TOPIC,
     PROCESS_TOPIC,
+    USER_CREATE_TOPIC,
 )
 from vigilo.functions.json import member_string, with_body_json
 from vigilo.functions.time import parse_event_time
 from vigilo.operators import decode as D
 from vigilo.operators import detections as R
 from vigilo.operators import encode as E
+from vigilo.operators import incidents as I
 from vigilo.operators import monitor as M
 from vigilo.operators import quality as Q
 from vigilo.operators import reports as REP
-from vigilo.plans.workspace import run_dir
+from vigilo.plans.workspace import run_dir, written
 from vigilo.sinks.tables import land_topics as land_into
 from vigilo.sinks.tables import split_by_status
 from vigilo.sources.topics import read_topic as read_landed
@@ -46,6 +50,10 @@ from vigilo.sources.topics import topic_path
 # Envelope columns that identify a message within one topic.
 PO = ("partition", "offset")
 
+# Where new accounts and installed services name their host and time.
+ACCOUNT_SCHEMA = T.StructType([T.StructField("ComputerName", T.StringType()), T.StructField("timestamp", T.StringType())])
+SERVICE_SCHEMA = T.StructType([T.StructField("AccountName", T.StringType()), T.StructField("timestamp", T.StringType())])
+
 
 def _topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
     return read_landed(spark, topic_path(source_dir, topic))
@@ -234,31 +242,28 @@ def brute_force_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.brute_force_alerts(failed_login_windows(spark, source_dir))
 
 
-def _alerts_by_topic(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four alert kinds over the whole history, keyed by their alert topic.
+def _decoded_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The login topic decoded and merged once, for jobs that read it several times."""
+    return written(D.distinct_messages(_logins(spark, source_dir)), "decoded_logins")
+
 
-    Three kinds read logins, so the login topic is decoded and merged once
-    into a Parquet table in the shared folder; the three branches read only
-    the columns they need from it instead of each parsing every login body
-    again.
-    """
-    path = run_dir(spark, "decoded_logins") + "/logins"
-    D.distinct_messages(_logins(spark, source_dir)).write.mode("errorifexists").parquet(path)
-    logins = spark.read.parquet(path)
+def _single_alerts(spark: SparkSession, source_dir: str, logins: DataFrame) -> dict[str, DataFrame]:
+    """The alert kinds that need no second topic, over the whole history, keyed by their alert topic."""
     failed = R.failed_logins(logins).select("src_ip", "event_time").filter(F.col("event_time").isNotNull())
-    rdp = R.rdp_logons(logins).select("ComputerName", "rdp_time")
-    priv = D.distinct_messages(R.privilege_events(_privileges(spark, source_dir)))
     return {
         GEO_ALERT_TOPIC: R.geo_violations(logins),
         BRUTE_FORCE_ALERT_TOPIC: R.brute_force_alerts(R.failed_login_windows(failed)),
         PROCESS_ALERT_TOPIC: process_alerts(spark, source_dir),
-        CORRELATION_ALERT_TOPIC: R.correlate_logon_events(rdp, priv),
     }
 
 
 def encode_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four alert kinds as JSON messages addressed to their alert topics."""
-    return E.encode_alerts(_alerts_by_topic(spark, source_dir))
+    logins = _decoded_logins(spark, source_dir)
+    rdp = R.rdp_logons(logins).select("ComputerName", "rdp_time")
+    priv = D.distinct_messages(R.privilege_events(_privileges(spark, source_dir)))
+    alerts = _single_alerts(spark, source_dir, logins)
+    return E.encode_alerts({**alerts, CORRELATION_ALERT_TOPIC: R.correlate_logon_events(rdp, priv)})
 
 
 def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,11 +344,10 @@ def overall_summary_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_attacking_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 source addresses with the most failed logins, with their brute-force
     windows, distinct target hosts and countries, and first and last failure."""
-    failed = D.distinct_messages(
-        R.failed_logins(_logins(spark, source_dir)).select(*PO, "src_ip", "ComputerName", "geo", "event_time")
-    )
-    windows = R.brute_force_alerts(R.failed_login_windows(failed.filter(F.col("event_time").isNotNull())))
-    return REP.top_sources(REP.source_activity(failed, windows), 20)
+    failed = R.failed_logins(_logins(spark, source_dir)).select(*PO, "src_ip", "ComputerName", "geo", "event_time")
+    top = REP.of_top_sources(written(D.distinct_messages(failed), "failed_logins"), 20)
+    windows = R.brute_force_alerts(R.failed_login_windows(top.filter(F.col("event_time").isNotNull())))
+    return REP.ranked_sources(REP.source_activity(top, windows))
 
 
 def arrival_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,16 +363,19 @@ def alerts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts per alert topic and UTC day, each alert dated by the event it describes:
     the login for country alerts, the window start for brute force, the process start
     for process alerts and the logon for correlations."""
-    alerts = _alerts_by_topic(spark, source_dir)
+    logins = _decoded_logins(spark, source_dir)
     times = {
         GEO_ALERT_TOPIC: parse_event_time("timestamp"),
         BRUTE_FORCE_ALERT_TOPIC: F.col("start_time"),
         PROCESS_ALERT_TOPIC: parse_event_time("timestamp"),
-        CORRELATION_ALERT_TOPIC: F.col("rdp_time"),
     }
     dated = [
-        df.select(F.lit(topic).alias("alert_topic"), times[topic].alias("alert_time")) for topic, df in alerts.items()
+        df.select(F.lit(topic).alias("alert_topic"), times[topic].alias("alert_time"), F.lit(1).cast("long").alias("n"))
+        for topic, df in _single_alerts(spark, source_dir, logins).items()
     ]
+    privileges = _following(_privileges(spark, source_dir), "n")
+    pairs = I.count_following(R.rdp_logons(logins), privileges, ["rdp_time"], ["n"]).where("n > 0")
+    dated.append(pairs.select(F.lit(CORRELATION_ALERT_TOPIC).alias("alert_topic"), F.col("rdp_time").alias("alert_time"), "n"))
     return REP.alerts_per_day(reduce(DataFrame.unionByName, dated))
 
 
@@ -376,13 +383,56 @@ def host_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per machine (host names compared without domain, hyphens or case): remote-desktop
     logons with the first and last, privilege events, process starts and logon-privilege
     correlations."""
-    rdp = _rdp(spark, source_dir).select(R.host_key("ComputerName").alias("host"), "rdp_time")
-    privs = D.distinct_messages(_privileges(spark, source_dir).select(*PO, "ComputerName"))
+    host = R.host_key("ComputerName")
+    rdp = written(_rdp(spark, source_dir).select(host.alias("host"), host.alias("ComputerName"), "rdp_time"), "rdp_logons")
+    privs = written(_following(_privileges(spark, source_dir), "n").withColumn("ComputerName", host), "privilege_events")
     procs = D.distinct_messages(_processes(spark, source_dir).select(*PO, "ComputerName"))
-    pairs = correlate_rdp_privilege_normalized(spark, source_dir).select(F.col("ComputerName").alias("host"))
+    correlations = I.count_following(rdp, privs, ["host"], ["n"])
     return REP.host_activity(
-        rdp,
-        privs.select(R.host_key("ComputerName").alias("host")),
-        procs.select(R.host_key("ComputerName").alias("host")),
-        pairs,
+        rdp, privs.select(F.col("ComputerName").alias("host")), procs.select(host.alias("host")), correlations
     )
+
+
+# Investigations -----------------------------------------------------------
+
+
+def _following(events: DataFrame, kind: str, host: str = "ComputerName") -> DataFrame:
+    """Decoded events, once each, as ``ComputerName, event_time, kind`` for counting them after logons."""
+    timed = D.with_event_time(events).select(*PO, F.col(host).alias("ComputerName"), "event_time")
+    return D.distinct_messages(timed).select("ComputerName", "event_time", F.lit(kind).alias("kind"))
+
+
+def _foreign_logons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remote-desktop logons from a country that is not on the allow-list."""
+    logins = _logins(spark, source_dir).filter(F.col("geo").isNotNull() & ~F.col("geo").isin(ALLOWED_COUNTRIES))
+    return D.distinct_messages(R.rdp_logons(logins, keep=(*PO, "geo")))
+
+
+def brute_force_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping brute-force alerts merged into one incident per attack, with its size,
+    the hosts tried and the first successful login from the address."""
+    logins = D.with_event_time(_logins(spark, source_dir)).select(*PO, "src_ip", "ComputerName", "success", "event_time")
+    return I.brute_force_incidents(written(D.distinct_messages(logins), "login_times"))
+
+
+def intrusion_triage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each remote-desktop logon from a country not allowed, the privilege events, suspicious
+    process starts, new accounts and installed services on that host in the next ten minutes."""
+    accounts = D.decode_events(_topic(spark, source_dir, USER_CREATE_TOPIC), ACCOUNT_SCHEMA, PO)
+    services = D.decode_events(_topic(spark, source_dir, INSTALL_TOPIC), SERVICE_SCHEMA, PO)
+    kinds = {
+        "privilege_count": _following(_privileges(spark, source_dir), "privilege_count"),
+        "process_count": _following(R.process_alerts(_processes(spark, source_dir), keep=PO), "process_count"),
+        "account_count": _following(accounts, "account_count"),
+        "service_count": _following(services, "service_count", "AccountName"),
+    }
+    logons = _foreign_logons(spark, source_dir)
+    columns = [*PO, "src_ip", "geo", "ComputerName", "rdp_time"]
+    return I.count_following(logons, reduce(DataFrame.unionByName, kinds.values()), columns, list(kinds))
+
+
+def lateral_movement_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every host that an intruder could have reached, and when, by remote executions that
+    lead on from remote-desktop logons out of countries not allowed."""
+    entries = _foreign_logons(spark, source_dir).select(F.col("ComputerName").alias("host"), F.col("rdp_time").alias("at"))
+    return I.reachable_hosts(entries, I.remote_executions(D.with_event_time(_processes(spark, source_dir))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -37,3 +37,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/vigilo/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared root, and read back.
+
+    Steps that share it read only the columns they need instead of repeating
+    the work before it, and a lost executor loses none of it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
