@@ -5,6 +5,14 @@
 SOURCE_DIR holds one Parquet table per topic. Without ``--output`` the first
 rows are printed; with it the whole result is written there (the folder must
 not exist yet). ``python -m vigilo --list`` prints the job names.
+
+Run the detections and the monitor until stopped:
+
+    python -m vigilo watch SOURCE_DIR --output ROOT [--every "10 seconds"]
+    python -m vigilo watch --kafka SERVERS --output ROOT
+
+Messages come from the topic folders under SOURCE_DIR or from Kafka. ROOT keeps
+tables, alerts and checkpoints, and starting again with it resumes.
 """
 
 from __future__ import annotations
@@ -15,7 +23,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from vigilo.config import MONITORED_TOPICS, PRIVILEGE_TOPIC
 from vigilo.plans import batch, streams
+from vigilo.sources.topics import read_kafka, read_topics_stream
+from vigilo.streaming import service
 
 
 def jobs() -> dict:
@@ -37,11 +48,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--every", default="10 seconds", help="how often watch looks for new messages")
+    parser.add_argument("--kafka", metavar="SERVERS", help="let watch read its topics from these Kafka servers")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
         print("\n".join(sorted(available)))
         return 0
+    if args.job == "watch":
+        if not args.output or bool(args.source_dir) == bool(args.kafka):
+            parser.error("watch needs --output and either a source folder or --kafka")
+        spark = SparkSession.builder.appName("vigilo-watch").getOrCreate()
+        topics = [*MONITORED_TOPICS, PRIVILEGE_TOPIC]
+        records = (
+            read_kafka(spark, args.kafka, topics, starting_offsets="earliest") if args.kafka
+            else read_topics_stream(spark, args.source_dir, topics)
+        )
+        service.run(records, args.output, args.every)
+        return 0
     if args.job not in available or not args.source_dir:
         parser.error(f"give a job ({', '.join(sorted(available))}) and a source folder")
     spark = SparkSession.builder.appName(f"vigilo-{args.job}").getOrCreate()

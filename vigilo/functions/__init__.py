@@ -8,10 +8,6 @@ from vigilo.functions.json import (
     STATUS_NULL_BODY,
     STATUS_OK,
     body_text,
-    decode_object,
-    is_json,
-    is_object,
-    is_utf8,
     lossy_text,
     member_string,
     status_of,
@@ -28,10 +24,6 @@ __all__ = [
     "STATUS_NULL_BODY",
     "STATUS_OK",
     "body_text",
-    "decode_object",
-    "is_json",
-    "is_object",
-    "is_utf8",
     "lossy_text",
     "member_string",
     "parse_event_time",

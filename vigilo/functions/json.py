@@ -2,7 +2,7 @@
 
 A body is raw bytes that should hold UTF-8 JSON. Two readings are offered:
 
-* ``decode_object`` parses a body into a declared struct, the way detection
+* ``parse_object_array`` parses a body into a declared struct, the way detection
   rules read events. A repeated key keeps its last value; any body that is
   not exactly one JSON object gives null.
 * ``with_body_json`` parses a body into a ``VARIANT`` for the monitor and the
@@ -54,11 +54,6 @@ def body_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
-def is_utf8(value: Column | str) -> Column:
-    """True when the body bytes are valid UTF-8; null for a null body."""
-    return F.is_valid_utf8(body_text(value))
-
-
 def lossy_text(value: Column | str) -> Column:
     """The body as text with each invalid UTF-8 sequence replaced by U+FFFD."""
     return F.make_valid_utf8(body_text(value))
@@ -93,17 +88,6 @@ def object_parse_ok(value: Column | str, parsed: Column) -> Column:
     return object_text_ok(value) & (F.size(parsed) == 1) & _closes_as_one_value(body_text(value))
 
 
-def decode_object(value: Column | str, schema: T.StructType) -> Column:
-    """Parse a body into ``schema``; null unless it is exactly one UTF-8 JSON object.
-
-    Field names match exactly. Unknown fields are ignored, a repeated key keeps
-    its last value, a string field given a number, array or object gets its
-    compact JSON text, and a field of the wrong type is null on its own.
-    """
-    parsed = parse_object_array(value, schema)
-    return F.when(object_parse_ok(value, parsed), parsed.getItem(0))
-
-
 def _wrapped_variant(value: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body_text(value), F.lit("]")))
 
@@ -166,24 +150,3 @@ def member_string(field: str) -> Column:
     member = F.try_variant_get(payload, path, "variant")
     is_string = F.schema_of_variant(member) == F.lit("STRING")
     return F.when(is_string, F.try_variant_get(member, "$", "string"))
-
-
-def is_json(value: Column | str) -> Column:
-    """True when the body is valid UTF-8 holding exactly one JSON value with no repeated key.
-
-    False for a null body. A single-expression form of ``with_body_json``.
-    """
-    text = body_text(value)
-    wrapped = _wrapped_variant(value)
-    ok = (
-        F.is_valid_utf8(text)
-        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & _closes_as_one_value(text)
-    )
-    return F.coalesce(ok, F.lit(False))
-
-
-def is_object(value: Column | str) -> Column:
-    """True when ``is_json`` holds and the value is an object."""
-    return is_json(value) & body_text(value).rlike(_OBJECT_START)

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from vigilo.config import LOGIN_SCHEMA, PRIVILEGE_SCHEMA, PROCESS_SCHEMA
 from vigilo.functions.json import (
-    BODY_COLUMNS,
     lossy_text,
     object_parse_ok,
     parse_object_array,
@@ -82,12 +81,6 @@ def with_event_time(df: DataFrame, source: str = "timestamp", target: str = "eve
     return df.withColumn(target, parse_event_time(source))
 
 
-def with_raw_text(envelope: DataFrame) -> DataFrame:
-    """Add ``raw`` (the body as text, invalid UTF-8 replaced) and ``is_json``."""
-    parsed = with_body_json(envelope).withColumn("raw", lossy_text("value"))
-    return parsed.withColumn("is_json", F.col("_is_json")).drop(*BODY_COLUMNS)
-
-
 def decode_any(envelope: DataFrame) -> DataFrame:
     """Any message as a JSON value: ``topic, partition, offset, ingest_ts, raw, is_json, payload``.
 

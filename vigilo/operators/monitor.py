@@ -132,7 +132,8 @@ def latest_per_topic(records: DataFrame, n: int = RECENT_PER_TOPIC) -> DataFrame
     return latest_per_group(records.filter((F.col("ingest_ts") >= F.lit(min(c.since for c in cuts))) & recent), n, ("topic",))
 
 
-def _check_topic(topic: str) -> None:
+def check_topic(topic: str) -> None:
+    """Raise an error for a topic outside the catalog."""
     known = [name for name, _ in TOPIC_CATALOG]
     if topic not in known:
         raise ValueError(f"unknown topic {topic!r}; the catalog has {', '.join(known)}")
@@ -144,7 +145,7 @@ def topic_feed(recent: DataFrame, topic: str) -> DataFrame:
     ``recent`` is already cut to a bounded number of records per topic. A
     topic outside the catalog is an error.
     """
-    _check_topic(topic)
+    check_topic(topic)
     flagged = recent.filter(F.col("topic") == topic)
     if "is_suspicious" not in flagged.columns:
         flagged = flag_suspicious(flagged)
@@ -218,7 +219,7 @@ def suspicion_rates(summary: DataFrame) -> DataFrame:
 
 def suspicion_rate(flagged: DataFrame, topic: str) -> DataFrame:
     """Suspicious share of one catalog topic: a single row ``total, suspicious, rate_pct``."""
-    _check_topic(topic)
+    check_topic(topic)
     one = flagged.filter(F.col("topic") == topic).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_suspicious")).alias("suspicious"),

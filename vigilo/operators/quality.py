@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.config import MESSAGE_KEY
-from vigilo.functions.json import BODY_COLUMNS, STATUS_OK, member_string, status_of, with_body_json
+from vigilo.functions.json import STATUS_OK, member_string, status_of, with_body_json
 from vigilo.functions.time import parse_event_time
 
 
-def with_status(envelope: DataFrame) -> DataFrame:
-    """Add ``status``: ``null_body``, ``bad_utf8``, ``not_json``, ``not_object`` or ``ok``."""
-    return with_body_json(envelope).withColumn("status", status_of()).drop(*BODY_COLUMNS)
-
-
 def validate_records(envelope: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """One row per distinct message: key columns and ``status``."""
     return with_body_json(envelope.select(*key, "value")).select(*key, status_of().alias("status")).distinct()

@@ -40,7 +40,9 @@ from vigilo.operators import incidents as I
 from vigilo.operators import monitor as M
 from vigilo.operators import quality as Q
 from vigilo.operators import reports as REP
+from vigilo.operators.events import EVENT_SCHEMA
 from vigilo.plans.workspace import run_dir, written
+from vigilo.sinks.tables import land_events
 from vigilo.sinks.tables import land_topics as land_into
 from vigilo.sinks.tables import split_by_status
 from vigilo.sources.topics import read_topic as read_landed
@@ -108,6 +110,13 @@ def validate_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return ok.unionByName(quarantine.select(*MESSAGE_KEY, "status"))
 
 
+def unified_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable messages of all topics as one table of typed events; the rest goes to quarantine."""
+    root = run_dir(spark, "unified_events")
+    events, _ = land_events(_all_topics(spark, source_dir), root + "/events", root + "/quarantine", root + "/checked")
+    return events.select(*[name for name in EVENT_SCHEMA.fieldNames() if name != "ingest_ts"])
+
+
 def record_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of every message of the six topics, computed without writing."""
     return Q.validate_records(_all_topics(spark, source_dir))

@@ -27,12 +27,12 @@ from vigilo.config import (
     PROCESS_TOPIC,
 )
 from vigilo.functions.json import lossy_text
-from vigilo.functions.time import parse_event_time
 from vigilo.operators import monitor as M
 from vigilo.plans.workspace import run_dir
 from vigilo.sinks.streams import write_stream
 from vigilo.sources.topics import read_topic_stream, read_topics, read_topics_stream, topic_path
 from vigilo.streaming import detections as S
+from vigilo.streaming import service
 from vigilo.streaming.monitor import read_snapshot, start_live_monitor
 from vigilo.streaming.settings import default_state_store
 
@@ -81,6 +81,12 @@ def stream_rdp_process(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_to_sink(spark, "stream_rdp_process", alerts)
 
 
+def _published(spark: SparkSession, root: str) -> DataFrame:
+    topics = [GEO_ALERT_TOPIC, BRUTE_FORCE_ALERT_TOPIC, PROCESS_ALERT_TOPIC, CORRELATION_ALERT_TOPIC]
+    frames = [spark.read.schema(service.ALERT_SCHEMA).parquet(f"{root}/topics/{t}") for t in topics]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _run_detection_job(spark: SparkSession, source_dir: str, job: str, as_written: bool) -> DataFrame:
     root = run_dir(spark, job)
     correlated = PROCESS_TOPIC if as_written else PRIVILEGE_TOPIC
@@ -93,9 +99,7 @@ def _run_detection_job(spark: SparkSession, source_dir: str, job: str, as_writte
     with default_state_store(spark):
         queries = S.start_detections(streams, root + "/topics", root + "/checkpoints", available_now=True)
     S.await_all(queries)
-    topics = [GEO_ALERT_TOPIC, BRUTE_FORCE_ALERT_TOPIC, PROCESS_ALERT_TOPIC, CORRELATION_ALERT_TOPIC]
-    frames = [spark.read.schema("alert_topic string, value string").parquet(f"{root}/topics/{t}") for t in topics]
-    return reduce(DataFrame.unionByName, frames)
+    return _published(spark, root)
 
 
 def run_detections(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,29 +125,37 @@ def live_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _alert_envelopes(alerts: DataFrame) -> DataFrame:
-    """Published alerts as bus envelopes on one partition.
+    """Published alerts as bus envelopes, numbered the same whatever files hold them.
 
-    An alert is published once the time it describes has passed, so that
-    time stands in for its arrival (window end for brute force, the privilege
-    time for correlations, the event time otherwise; alerts whose time cannot
-    be read sort first). Each alert gets its own offset, so equal alerts stay
-    separate records.
+    The offset is a hash of the alert, and equal alerts get a partition each,
+    so they stay separate records.
     """
-    arrival = F.coalesce(
-        parse_event_time(F.get_json_object("value", "$.end_time")),
-        parse_event_time(F.get_json_object("value", "$.priv_time")),
-        parse_event_time(F.get_json_object("value", "$.timestamp")),
-        F.timestamp_micros(F.lit(0)),
-    )
-    return alerts.select(
+    counted = alerts.groupBy("alert_topic", "value").agg(F.count("*").cast("int").alias("n"))
+    copies = counted.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("partition"))
+    return copies.select(
         F.col("alert_topic").alias("topic"),
-        F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        arrival.alias("ingest_ts"),
+        "partition",
+        F.xxhash64("value").alias("offset"),
+        service.alert_arrival(F.col("value")).alias("ingest_ts"),
         F.encode("value", "UTF-8").alias("value"),
     )
 
 
+def run_detections_from_landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The detection job over a landed message table, where each message counts once however late it comes again."""
+    root = run_dir(spark, "run_detections_from_landed")
+    records = read_topics_stream(spark, source_dir, [LOGIN_TOPIC, PROCESS_TOPIC, PRIVILEGE_TOPIC])
+    service.run(records, root, monitor=False)
+    return _published(spark, root)
+
+
+def live_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detections and monitor together: counts of all catalog topics, published alerts included."""
+    root = run_dir(spark, "live_dashboard")
+    service.run(read_topics_stream(spark, source_dir, [*MONITORED_TOPICS, PRIVILEGE_TOPIC]), root)
+    return service.dashboard(spark, root)
+
+
 def dashboard_with_live_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole monitor: raw topics plus the detection job's published alerts.
 

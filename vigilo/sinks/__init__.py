@@ -2,6 +2,7 @@
 
 from vigilo.sinks.streams import kafka_sink_options, write_alerts, write_kafka, write_stream
 from vigilo.sinks.tables import (
+    land_events,
     land_topics,
     read_message_table,
     split_by_status,
@@ -11,6 +12,7 @@ from vigilo.sinks.tables import (
 
 __all__ = [
     "kafka_sink_options",
+    "land_events",
     "land_topics",
     "read_message_table",
     "split_by_status",

@@ -47,8 +47,9 @@ PO = ["partition", "offset"]
 CORRELATION_SALT = 4
 
 
-def _dedup(df: DataFrame, time_col: str, delay: str) -> DataFrame:
-    return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(PO)
+def _dedup(df: DataFrame, time_col: str, delay: str, delivered_once: bool) -> DataFrame:
+    marked = df.withWatermark(time_col, delay)
+    return marked if delivered_once else marked.dropDuplicatesWithinWatermark(PO)
 
 
 def _once(alerts: DataFrame, delivered_once: bool) -> DataFrame:
@@ -77,6 +78,7 @@ def brute_force_stream(
     size: str = BRUTE_FORCE_WINDOW,
     slide: str = BRUTE_FORCE_SLIDE,
     threshold: int = BRUTE_FORCE_THRESHOLD,
+    delivered_once: bool = False,
 ) -> DataFrame:
     """Brute-force alerts, each window emitted once when the watermark passes its end.
 
@@ -84,7 +86,7 @@ def brute_force_stream(
     older than it are dropped.
     """
     failed = R.failed_logins(D.decode_logins(logins, keep=PO)).select(*PO, "src_ip", "event_time")
-    failed = _dedup(failed.filter(F.col("event_time").isNotNull()), "event_time", watermark)
+    failed = _dedup(failed.filter(F.col("event_time").isNotNull()), "event_time", watermark, delivered_once)
     windows = R.failed_login_windows(failed, size, slide)
     return R.brute_force_alerts(windows, threshold)
 
@@ -95,6 +97,7 @@ def correlation_stream(
     watermark: str | None = STREAM_WATERMARK,
     horizon_seconds: int = CORRELATION_HORIZON_SECONDS,
     salt: int = CORRELATION_SALT,
+    delivered_once: bool = False,
 ) -> DataFrame:
     """Join a stream of remote-desktop logons with a stream of host events.
 
@@ -112,9 +115,9 @@ def correlation_stream(
     left = logons.filter(F.col("ComputerName").isNotNull() & F.col("rdp_time").isNotNull())
     right = events.filter(F.col("ComputerName").isNotNull() & F.col("priv_time").isNotNull())
     if watermark is not None:
-        left = _dedup(left, "rdp_time", watermark)
-        right = _dedup(right, "priv_time", watermark)
-    else:
+        left = _dedup(left, "rdp_time", watermark, delivered_once)
+        right = _dedup(right, "priv_time", watermark, delivered_once)
+    elif not delivered_once:
         left = left.dropDuplicates(PO)
         right = right.dropDuplicates(PO)
     rdp_us = F.unix_micros(F.col("rdp_time"))
@@ -152,12 +155,16 @@ def correlation_stream(
 
 
 def rdp_privilege_stream(
-    logins: DataFrame, privileges: DataFrame, watermark: str | None = STREAM_WATERMARK
+    logins: DataFrame,
+    privileges: DataFrame,
+    watermark: str | None = STREAM_WATERMARK,
+    salt: int = CORRELATION_SALT,
+    delivered_once: bool = False,
 ) -> DataFrame:
     """Remote-desktop logons followed by privilege assignments on the same host."""
     rdp = R.rdp_logons(D.decode_logins(logins, keep=PO)).select(*PO, "ComputerName", "rdp_time")
     priv = R.privilege_events(D.decode_privileges(privileges, keep=PO))
-    return correlation_stream(rdp, priv, watermark)
+    return correlation_stream(rdp, priv, watermark, salt=salt, delivered_once=delivered_once)
 
 
 def rdp_process_stream(logins: DataFrame, processes: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -172,20 +179,24 @@ def detection_streams(
     processes: DataFrame,
     correlated: DataFrame,
     as_written: bool = False,
+    salt: int = CORRELATION_SALT,
+    delivered_once: bool = False,
 ) -> dict[str, DataFrame]:
     """The four alert streams of the detection job, keyed by alert topic.
 
     ``correlated`` is the stream joined with remote-desktop logons:
-    privilege events, or process starts when ``as_written``.
+    privilege events, or process starts when ``as_written``. ``salt`` splits a
+    busy host in that join. Streams of a message table carry each message once
+    (``delivered_once``) and need no state to merge copies.
     """
     if as_written:
         correlation = rdp_process_stream(logins, correlated, watermark=None)
     else:
-        correlation = rdp_privilege_stream(logins, correlated)
+        correlation = rdp_privilege_stream(logins, correlated, salt=salt, delivered_once=delivered_once)
     return {
-        GEO_ALERT_TOPIC: geo_alert_stream(logins),
-        BRUTE_FORCE_ALERT_TOPIC: brute_force_stream(logins),
-        PROCESS_ALERT_TOPIC: process_alert_stream(processes),
+        GEO_ALERT_TOPIC: geo_alert_stream(logins, delivered_once),
+        BRUTE_FORCE_ALERT_TOPIC: brute_force_stream(logins, delivered_once=delivered_once),
+        PROCESS_ALERT_TOPIC: process_alert_stream(processes, delivered_once=delivered_once),
         CORRELATION_ALERT_TOPIC: correlation,
     }
 

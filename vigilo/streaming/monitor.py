@@ -10,7 +10,9 @@ and cut back to the latest ``n`` per topic. Snapshots are never rewritten:
 * ``commits`` gets the batch id once its snapshot is complete. Readers and
   the next batch use the latest committed snapshot, so a half-written one is
   never read. A batch finds its predecessor by path (``batch_id = b - 1``),
-  so its cost does not grow with the number of batches before it.
+  so its cost does not grow with the number of batches before it;
+* ``counts`` optionally holds each batch's records and suspicious records per
+  topic, for totals over the whole stream.
 
 A snapshot folder belongs to one checkpoint: start a new checkpoint with a
 new folder.
@@ -28,13 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, MESSAGE_KEY, RECENT_PER_TOPIC
-from vigilo.operators.monitor import latest_per_topic
+from vigilo.operators.monitor import flag_suspicious, latest_per_topic, topic_counts
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("complete", T.BooleanType())])
+_COUNTS_SCHEMA = "topic string, total long, suspicious long, batch_id long"
 _COMMIT_ROW = T.StructType([T.StructField("complete", T.BooleanType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -71,12 +74,32 @@ def read_snapshot(spark: SparkSession, root: str, batch_id: int | None = None) -
     return snap.select(*ENVELOPE_COLUMNS)
 
 
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """``topic, total, suspicious`` over all completed batches of a counting monitor."""
+    counts = _read(spark, f"{root}/counts", _COUNTS_SCHEMA)
+    if counts is None:
+        counts = spark.createDataFrame([], _COUNTS_SCHEMA)
+    done = counts.filter(F.col("batch_id") <= F.lit(committed_batch(spark, root)))
+    return done.groupBy("topic").agg(F.sum("total").alias("total"), F.sum("suspicious").alias("suspicious"))
+
+
 class SnapshotUpdater:
-    """``foreachBatch`` function that maintains the snapshot tables under ``root``."""
+    """``foreachBatch`` function that maintains the snapshot tables under ``root``.
+
+    With ``count`` it also counts records; the stream must then carry each once.
+    """
 
-    def __init__(self, root: str, n: int = RECENT_PER_TOPIC):
+    def __init__(self, root: str, n: int = RECENT_PER_TOPIC, count: bool = False):
         self.root = root
         self.n = n
+        self.count = count
+
+    def _add_counts(self, batch: DataFrame, batch_id: int) -> None:
+        counts = topic_counts(flag_suspicious(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        existing = _read(batch.sparkSession, f"{self.root}/counts/batch_id={batch_id}", "topic string")
+        if existing is not None:
+            counts = counts.join(existing, "topic", "left_anti")
+        counts.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/counts")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -95,6 +118,8 @@ class SnapshotUpdater:
         if existing is not None:
             snapshot = snapshot.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
         snapshot.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/snapshots")
+        if self.count:
+            self._add_counts(batch, batch_id)
         commit = spark.createDataFrame([(batch_id, True)], _COMMIT_SCHEMA)
         commit.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/commits")
 
@@ -106,10 +131,11 @@ def start_live_monitor(
     n: int = RECENT_PER_TOPIC,
     available_now: bool = False,
     processing_time: str | None = None,
+    count: bool = False,
 ) -> StreamingQuery:
-    """Keep the latest ``n`` records per topic of a stream of envelopes under ``root``."""
+    """Keep the latest ``n`` records per topic of a stream of envelopes under ``root``, optionally with counts."""
     writer = records.select(*ENVELOPE_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(SnapshotUpdater(root, n))
+    writer = writer.foreachBatch(SnapshotUpdater(root, n, count))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
