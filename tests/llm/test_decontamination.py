@@ -37,6 +37,21 @@ def test_planted_items_are_found(spark):
     assert sorted(r.doc_id or -1 for r in clean.collect()) == sorted(r[0] or -1 for r in rows if (r[0], (r[0] or 0) % 20) not in expected)
 
 
+def test_parts_of_items_and_items_with_added_or_missing_words_are_found(spark):
+    item, short = made_up(1, 59), [f"s{i}" for i in range(20)]
+    before, after = made_up(2, 100), made_up(3, 100)
+    passages = {
+        1: item[:45], 2: item[:30] + ["added"] + item[30:], 3: item[20:33], 4: short[:10] + ["added"] + short[10:],
+        5: short[:9] + short[11:], 6: short[:5] + ["added"] + short[5:13] + ["more"] + short[13:],
+        7: item[:7], 8: short[:8], 9: item[::2], 10: item[:6] + after[:20] + item[6:12],
+    }
+    docs = spark.createDataFrame([(i, " ".join(before + p + after), "", "") for i, p in passages.items()], SCHEMA)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, 100), (2, 1, 100), (3, 1, 100), (4, 2, 100), (5, 2, 100), (6, 2, 100)}
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [7, 8, 9, 10]
+
+
 def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
     items = [(i, " ".join(made_up(i, 20))) for i in range(12)]

@@ -3,12 +3,17 @@
 Words are hashed, and fixed masks pick some of the words in each short window
 while ignoring the others. A window of a document whose picked words equal
 those of a benchmark item is a hit, whatever the ignored words are. Around
-each hit, the whole item is laid over the document and the equal words counted.
+each hit, the item is laid over the document, and a long enough stretch of
+equal words is a leak, even if the rest of the item is missing. Where that
+finds nothing, both are aligned, so that added or left out words do no harm.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from functools import cache
 
 import numpy as np
@@ -20,8 +25,12 @@ from vigilo.llm.rows import keep_rows
 
 #: Positions marked 1 must be equal, the others may differ.
 MASKS = ("111011", "1101000111", "1010110011")
-#: Share of an item's words that must be equal in place.
+#: Share of a passage's words that must be equal.
 MIN_SIMILARITY = 0.8
+#: Words of the shortest passage of an item that counts; a shorter item counts as a whole.
+MIN_PASSAGE = 13
+#: Words on each side of a hit that are aligned.
+AROUND = 32
 #: Benchmark text searched for at a time, in bytes; larger benchmarks take several passes.
 BLOCK_BYTES = 64 << 20
 BYTES_AT_ONCE = 1 << 20
@@ -73,11 +82,36 @@ def _masked(words: np.ndarray, mask: str, number: int) -> np.ndarray:
     return total
 
 
+def _passage(in_item: np.ndarray, in_text: np.ndarray, needed: int) -> int | None:
+    """Where in the text a passage of an item begins, given the places of their equal words in order.
+
+    A passage has ``needed`` equal words or more, and they are at least
+    ``MIN_SIMILARITY`` of its words; changed, added and missing ones count.
+    """
+    if len(in_item) < needed:
+        return None
+    length = np.concatenate([[0], np.cumsum(np.maximum(np.diff(in_item), np.diff(in_text)))])
+    balance = np.arange(len(length)) - MIN_SIMILARITY * length
+    least = np.minimum.accumulate(balance[: len(balance) - needed + 1])
+    gain = balance[needed - 1 :] - least
+    end = np.argmax(gain)
+    return int(in_text[np.argmin(balance[: end + 1])]) if gain[end] >= MIN_SIMILARITY - 1 - 1e-9 else None
+
+
+def _aligned(item: np.ndarray, words: np.ndarray, place: int, at: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal words, in order, around a hit at ``place`` of the item and ``at`` of the text."""
+    a, b = max(place - AROUND, 0), max(at - AROUND, 0)
+    matcher = SequenceMatcher(None, item[a : place + AROUND].tolist(), words[b : at + AROUND].tolist(), autojunk=False)
+    pairs = np.array([(a + m.a + k, b + m.b + k) for m in matcher.get_matching_blocks() for k in range(m.size)], dtype=np.int64)
+    return pairs.reshape(-1, 2)[:, 0], pairs.reshape(-1, 2)[:, 1]
+
+
 class Benchmark:
     """Benchmark items indexed by their masked windows."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.items = [(item, words) for item, text in items if len(words := word_hashes(text)) >= len(MASKS[0])]
+        self.needed = [math.ceil(MIN_SIMILARITY * min(len(words), MIN_PASSAGE)) for _, words in self.items]
         parts = [
             (hashes := _masked(words, mask, m), np.full(len(hashes), i), np.arange(len(hashes)))
             for i, (_, words) in enumerate(self.items) for m, mask in enumerate(MASKS)
@@ -91,20 +125,37 @@ class Benchmark:
     def leaks(self, text: str | None) -> list[tuple[int, int, float]]:
         """``(item_id, first word, similarity)`` of each item found in a text, at its best place."""
         words = word_hashes(text)
-        tried, best = set(), {}
+        tried, best = defaultdict(set), {}
         for m, mask in enumerate(MASKS):
             seeds = _masked(words, mask, m)
             at = np.flatnonzero(self.maybe[seeds >> 42])
             first = np.searchsorted(self.seeds, seeds[at], "left")
             last = np.searchsorted(self.seeds, seeds[at], "right")
             for a, lo, hi in zip(at[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist(), strict=True):
-                tried.update(zip(self.item[lo:hi].tolist(), (a - self.place[lo:hi]).tolist(), strict=True))
-        for i, start in tried:
+                for i, place in zip(self.item[lo:hi].tolist(), self.place[lo:hi].tolist(), strict=True):
+                    tried[i, a - place].add(a)
+
+        def found(i: int, equal: int, first: int) -> None:
             item_id, item = self.items[i]
+            best[item_id] = max(best.get(item_id, (0.0, 0)), (equal / len(item), -first))
+
+        for i, start in tried:
+            item = self.items[i][1]
             low, high = max(start, 0), min(start + len(item), len(words))
-            alike = float(np.count_nonzero(words[low:high] == item[low - start : high - start]) / len(item))
-            if alike >= MIN_SIMILARITY:
-                best[item_id] = max(best.get(item_id, (0.0, 0)), (alike, -low))
+            same = low + np.flatnonzero(words[low:high] == item[low - start : high - start])
+            if len(same) / len(item) >= MIN_SIMILARITY:
+                found(i, len(same), low)
+            elif (first := _passage(same, same, self.needed[i])) is not None:
+                found(i, len(same), first)
+        for (i, start), hits in tried.items():
+            item_id, item = self.items[i]
+            last = -AROUND
+            for at in sorted(hits) if item_id not in best else ():
+                if at - last >= AROUND // 2:
+                    last = at
+                    in_item, in_text = _aligned(item, words, at - start, at)
+                    if (first := _passage(in_item, in_text, self.needed[i])) is not None:
+                        found(i, len(in_item), first)
         return sorted((item_id, -low, alike) for item_id, (alike, low) in best.items())
 
 
@@ -120,10 +171,12 @@ def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_word, similarity)`` for each benchmark item found in a document.
 
-    An item (``item_id``, ``text``) is found where at least ``MIN_SIMILARITY``
-    of its words stand in place, counted over the whole item. Items with fewer
-    words than the shortest mask are too short to tell from chance and are not
-    searched for. Null and empty texts contain nothing. Repeated rows of
+    An item (``item_id``, ``text``) is found where a passage of it with
+    ``MIN_PASSAGE`` words or more, or the whole of a shorter item, has at least
+    ``MIN_SIMILARITY`` of its words equal. ``similarity`` is the share of the
+    item's words found at that place, so it is low for a short quotation.
+    Items with fewer words than the shortest mask are too short to tell from
+    chance and are not searched for. Null and empty texts contain nothing. Repeated rows of
     ``docs`` are each reported. Clean documents give no row.
     """
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
