@@ -42,53 +42,63 @@ _PLAIN = bytes.maketrans(_UPPER + BREAKS + b"\t", _UPPER.lower() + b"\n" * len(B
 
 
 class _Shard:
-    """The words of a shard's texts as numbers, which differ by language. 0 stands between pieces of text."""
+    """The texts of a shard as numbers that stand for words, by language. 0 stands between pieces of text."""
 
     def __init__(self) -> None:
         self.size = 0
-        self.names: list[tuple[str, bytes]] = [("", _BREAK)]
         self._numbers: dict[str, dict[bytes, int]] = {}
-        self._parts: list[np.ndarray] = []
+        self._parts: dict[str, list[np.ndarray]] = {}
 
     def add(self, lang: str, texts: list[bytes]) -> None:
         numbers = self._numbers.setdefault(lang, {_BREAK: 0})
+        parts = self._parts.setdefault(lang, [])
         data = b"\n".join(texts).translate(_PLAIN)
         self.size += sum(map(len, texts))
         start = 0
         while start < len(data):
             end = data.find(b"\n", start + _CHUNK) + 1 or len(data)
             words = pa.array(data[start:end].replace(b"\n", b" \xff ").split(), pa.binary()).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            for word in distinct:
-                if word not in numbers:
-                    numbers[word] = len(self.names)
-                    self.names.append((lang, word))
-            self._parts.append(np.array([numbers[word] for word in distinct], np.int64)[words.indices.to_numpy()].astype(np.int32))
+            distinct = [numbers.setdefault(word, len(numbers)) for word in words.dictionary.to_pylist()]
+            parts.append(np.array(distinct, np.int32)[words.indices.to_numpy()])
             start = end
-        self._parts.append(np.zeros(1, np.int32))
+        parts.append(np.zeros(1, np.int32))
 
-    def words(self) -> np.ndarray:
-        return np.concatenate(self._parts) if self._parts else np.zeros(0, np.int32)
-
-    def word_hashes(self) -> np.ndarray:
-        return np.array([xxhash.xxh3_64_intdigest(lang.encode() + b"\n" + word) for lang, word in self.names], np.uint64)
+    def languages(self) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+        """Each language with its distinct words and its texts as numbers of them. The shard is empty afterwards."""
+        while self._parts:
+            lang, parts = self._parts.popitem()
+            yield lang, list(self._numbers.pop(lang)), np.concatenate(parts)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[_Shard]:
     """The texts of a partition in shards of about ``shard_bytes``."""
     shard = _Shard()
     for batch in batches:
-        for lang in batch.column("lang").unique().to_pylist():
-            texts = batch.filter(pa.array([known == lang for known in batch.column("lang").to_pylist()])).column("text")
-            for first in range(0, len(texts), 1000):
-                shard.add(lang, [text.encode() for text in texts[first : first + 1000].to_pylist()])
-                if shard.size >= shard_bytes:
-                    yield shard
-                    shard = _Shard()
+        for first in range(0, batch.num_rows, 1000):
+            texts: dict[str, list[bytes]] = {}
+            for text, lang in zip(*(batch.column(c)[first : first + 1000].to_pylist() for c in ("text", "lang")), strict=True):
+                texts.setdefault(lang, []).append(text.encode())
+            for lang, some in texts.items():
+                shard.add(lang, some)
+            if shard.size >= shard_bytes:
+                yield shard
+                shard = _Shard()
     if shard.size:
         yield shard
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first place and the count of each distinct code, and which of them is at each place."""
+    order = np.argsort(codes, kind="stable")
+    ordered = codes[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    del ordered
+    number = np.empty(len(codes), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], np.diff(np.append(np.flatnonzero(new), len(codes))), number
+
+
 def _mined(
     words: np.ndarray, most_words: int, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -96,20 +106,26 @@ def _mined(
 
     A phrase is looked at only where both phrases that are one word shorter have been accepted.
     """
+    base = int(words.max(initial=0)) + 1
     places = np.flatnonzero(words)
     codes = words[places].astype(np.int64)
     for length in range(1, most_words + 1):
         if length > 1:
             followed = np.flatnonzero(np.diff(places) == 1)
             places = places[followed]
-            codes = codes[followed] * (int(words.max(initial=0)) + 1) + words[places + length - 1]
-        _, first, number, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+            codes = codes[followed].astype(np.int64) * base + words[places + length - 1]
+        first, counts, number = _distinct(codes)
         kept = keep(length, places[first], counts)
         yield length, places[first[kept]], counts[kept]
         alive = kept[number]
         places, codes = places[alive], number[alive]
 
 
+def _word_hashes(lang: str, names: list[bytes]) -> np.ndarray:
+    seed = xxhash.xxh3_64_intdigest(lang.encode())
+    return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in names], np.uint64)
+
+
 def _bits(words: np.ndarray, hashes: np.ndarray, length: int, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The two bits of each phrase in the bitmap, as ``(slots, masks)``."""
     code = np.full(len(places), length, np.uint64)
@@ -126,11 +142,12 @@ def _locally_frequent(texts: DataFrame, total: int, support: int, most_words: in
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.zeros(SLOTS, np.uint64)
         for shard in _shards(batches, shard_bytes):
-            words, hashes = shard.words(), shard.word_hashes()
             least = -(-support * shard.size // total)
-            for length, places, _ in _mined(words, most_words, lambda length, places, counts: counts >= least):
-                for slots, masks in _bits(words, hashes, length, places):
-                    np.bitwise_or.at(bitmap, slots, masks)
+            for lang, names, words in shard.languages():
+                hashes = _word_hashes(lang, names)
+                for length, places, _ in _mined(words, most_words, lambda length, places, counts: counts >= least):
+                    for slots, masks in _bits(words, hashes, length, places):
+                        np.bitwise_or.at(bitmap, slots, masks)
         used = np.flatnonzero(bitmap)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bitmap[used].view(np.int64))], names=["slot", "mask"])
 
@@ -153,30 +170,24 @@ def frequent_phrases(
     bitmap = docs.sparkSession.sparkContext.broadcast(_locally_frequent(texts, total, support, most_words, shard_bytes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: list[tuple]) -> pa.RecordBatch:
-            columns = zip(("lang", "phrase", "n_words", "n"), (pa.string(), pa.string(), pa.int32(), pa.int64()), zip(*found), strict=True)
-            return pa.RecordBatch.from_pydict({name: pa.array(values, kind) for name, kind, values in columns})
+        def rows(lang: str, phrases: list[str | None], length: int, counts: np.ndarray) -> pa.RecordBatch:
+            same = [pa.array([value] * len(phrases), kind) for value, kind in ((lang, pa.string()), (length, pa.int32()))]
+            return pa.RecordBatch.from_arrays([same[0], pa.array(phrases, pa.string()), same[1], pa.array(counts, pa.int64())], names=["lang", "phrase", "n_words", "n"])
 
         for shard in _shards(batches, shard_bytes):
-            words, hashes, names = shard.words(), shard.word_hashes(), shard.names
-
-            def known(length: int, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-                set_bits = [bitmap.value[slots] & masks != 0 for slots, masks in _bits(words, hashes, length, places)]
-                return set_bits[0] & set_bits[1]
-
-            sizes: dict[str, int] = {}
-            for (lang, _), n in zip(names[1:], np.bincount(words, minlength=len(names))[1:].tolist(), strict=True):
-                sizes[lang] = sizes.get(lang, 0) + n
-            if sizes:
-                yield rows([(lang, None, 0, n) for lang, n in sizes.items()])
-            for length, places, counts in _mined(words, most_words, known):
-                for first in range(0, len(places), 100_000):
-                    some = places[first : first + 100_000]
-                    phrases = words[some[:, None] + np.arange(length)].tolist()
-                    yield rows([
-                        (names[phrase[0]][0], b" ".join([names[word][1] for word in phrase]).decode(), length, n)
-                        for phrase, n in zip(phrases, counts[first : first + 100_000].tolist(), strict=True)
-                    ])
+            for lang, names, words in shard.languages():
+                hashes = _word_hashes(lang, names)
+
+                def known(length: int, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+                    found = [bitmap.value[slots] & masks != 0 for slots, masks in _bits(words, hashes, length, places)]
+                    return found[0] & found[1]
+
+                yield rows(lang, [None], 0, np.array([np.count_nonzero(words)]))
+                for length, places, counts in _mined(words, most_words, known):
+                    for first in range(0, len(places), 50_000):
+                        some = words[places[first : first + 50_000, None] + np.arange(length)].tolist()
+                        phrases = [b" ".join([names[word] for word in phrase]).decode() for phrase in some]
+                        yield rows(lang, phrases, length, counts[first : first + 50_000])
 
     counted = texts.mapInArrow(count, "lang string, phrase string, n_words int, n long")
     return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support))
