@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import collocations, cotraining, decontamination, language, licenses, mixing, quality_rules, repeats, secrets, simhash
+from vigilo.llm import collocations, cotraining, decontamination, language, licenses, mixing, quality_rules, repeats, secrets, simhash, warc
+from vigilo.plans.workspace import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest collocations of every language."""
     return collocations.top_collocations(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back through the capture index."""
+    pages, target = _table(spark, folder, "pages"), run_dir(spark, "web_archive")
+    index = warc.build_index(warc.write_archives(pages, f"{target}/archives"), f"{target}/index")
+    records = warc.read_records(warc.look_up(index, pages.select("url")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
