@@ -281,4 +281,6 @@ def read_records(captures: DataFrame) -> DataFrame:
                 yield _rows(records, schema)
 
     places = captures.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
+    # Rows are small, their records are not: with a number of its own, Spark does not merge the parts.
+    parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartitionByRange(parts, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
