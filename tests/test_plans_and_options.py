@@ -95,6 +95,33 @@ def test_one_mismatched_file_among_good_ones_fails(spark, scratch_dir):
             read_topic(spark, folder)
 
 
+def test_each_file_is_checked_once(spark, scratch_dir, monkeypatch):
+    from vigilo.sources import topics
+
+    read = []
+    shape = topics._shape
+    monkeypatch.setattr(topics, "_shape", lambda schema: read.append(schema) or shape(schema))
+    good = spark.read.parquet(f"{data_root()}/sf0.001/login_logs.parquet").limit(5).coalesce(1)
+    folder = scratch_dir + "/login_logs"
+    counts = []
+    for again in (True, False, True):
+        if again:
+            good.write.mode("append").parquet(folder)
+        read.clear()
+        topics.read_topic(spark, folder)
+        counts.append(sum(schema is not topics.ENVELOPE_SCHEMA for schema in read))
+        topics._checked_here.clear()  # as in a new process, which has only the record in the shared folder
+    assert counts == [1, 0, 1]
+
+
+def test_topics_without_rows_have_a_quality_row(spark):
+    from vigilo.config import ENVELOPE_SCHEMA
+    from vigilo.operators.quality import decode_quality
+
+    rows = decode_quality(spark.createDataFrame([], ENVELOPE_SCHEMA), ["login_logs", "privileges_logs"]).collect()
+    assert sorted(map(tuple, rows)) == [("login_logs", 0, 0, 0, 0), ("privileges_logs", 0, 0, 0, 0)]
+
+
 def test_unknown_topics_are_an_error(spark):
     from vigilo.operators import monitor
 

@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+def configured_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder that the session names, if any."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    return root.rstrip("/") if root else None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -23,9 +29,9 @@ def shared_root(spark: SparkSession) -> str:
     directory, which is then also set as its checkpoint folder. A cluster
     session without one is an error: machine-local folders are not shared.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    root = configured_root(spark)
     if root:
-        return root.rstrip("/")
+        return root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write")

@@ -8,19 +8,24 @@ from a directory that new files land in, or from Kafka.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, EVENT_TOPICS
+from vigilo.plans.workspace import configured_root
 
 
 # Files whose footers are read at the same time.
 FOOTER_READERS = 16
+_FILE_COLUMNS = "file string, modified long, size long"
+# Files that passed the schema check, as far as this process knows.
+_checked_here: set[tuple] = set()
 
 
 class EnvelopeSchemaError(ValueError):
@@ -36,17 +41,47 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _unchecked_files(spark: SparkSession, paths: Sequence[str]) -> set[tuple]:
+    """Files under ``paths`` that nobody has checked in their present state, as ``(file, modified, size)``."""
+    listed = spark.read.format("binaryFile").load(list(paths))
+    files = listed.select(F.col("path").alias("file"), F.unix_micros("modificationTime").alias("modified"), F.col("length").alias("size"))
+    new = set(map(tuple, files.collect())) - _checked_here
+    record = _record_path(spark)
+    if new and record:
+        try:
+            known = spark.read.schema(_FILE_COLUMNS).parquet(record).join(files, ["file", "modified", "size"], "left_semi")
+            _checked_here.update(map(tuple, known.collect()))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return new - _checked_here
+
+
+def _record_path(spark: SparkSession) -> str | None:
+    root = configured_root(spark)
+    return f"{root}/vigilo/checked_files" if root else None
+
+
 def check_envelope(spark: SparkSession, *paths: str) -> None:
     """Fail unless every file under ``paths`` has exactly the envelope columns and types.
 
     Each file's own footer is read, since a merged schema hides a file that
-    lacks a column. Readers of tables that this library wrote can skip the check.
+    lacks a column. That happens once: files that passed are recorded in the
+    session's shared folder, so that later reads, also those of other sessions,
+    look at new and changed files only. Without such a folder, this process remembers them.
     """
-    files = spark.read.schema(ENVELOPE_SCHEMA).parquet(*paths).inputFiles()
+    new = sorted(_unchecked_files(spark, paths))
+    if not new:
+        return
     with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        for file, found in zip(files, pool.map(lambda f: _shape(spark.read.parquet(f).schema), files), strict=True):
+        shapes = pool.map(lambda file: _shape(spark.read.parquet(file[0]).schema), new)
+        for (file, *_), found in zip(new, shapes, strict=True):
             if found != _shape(ENVELOPE_SCHEMA):
                 raise EnvelopeSchemaError(f"{file} has columns {found}, expected {_shape(ENVELOPE_SCHEMA)}")
+    _checked_here.update(new)
+    record = _record_path(spark)
+    if record:
+        spark.createDataFrame(new, _FILE_COLUMNS).coalesce(1).write.mode("append").parquet(record)
 
 
 def read_topic(spark: SparkSession, path: str, check_schema: bool = True) -> DataFrame:

@@ -11,8 +11,13 @@ and cut back to the latest ``n`` per topic. Snapshots are never rewritten:
   the next batch use the latest committed snapshot, so a half-written one is
   never read. A batch finds its predecessor by path (``batch_id = b - 1``),
   so its cost does not grow with the number of batches before it;
-* ``counts`` optionally holds each batch's records and suspicious records per
-  topic, for totals over the whole stream.
+* ``counts`` optionally holds, per topic, the records and suspicious records of
+  the stream up to each batch.
+
+An updater removes the folders of its own older batches and keeps the last
+``KEPT_BATCHES``, so that a reader can finish. Reading the latest state thus
+costs the same however long the monitor runs. A restart leaves the last folders
+of the run before it.
 
 A snapshot folder belongs to one checkpoint: start a new checkpoint with a
 new folder.
@@ -32,14 +37,16 @@ from pyspark.sql.utils import AnalysisException
 from vigilo.config import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, MESSAGE_KEY, RECENT_PER_TOPIC
 from vigilo.operators.monitor import flag_suspicious, latest_per_topic, topic_counts
 
+#: Batches whose folders stay for readers that have begun with them.
+KEPT_BATCHES = 10
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("complete", T.BooleanType())])
-_COUNTS_SCHEMA = "topic string, total long, suspicious long, batch_id long"
+_COUNTS_SCHEMA = "topic string, total long, suspicious long"
 _COMMIT_ROW = T.StructType([T.StructField("complete", T.BooleanType())])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("ignoreMissingFiles", "true").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -75,12 +82,18 @@ def read_snapshot(spark: SparkSession, root: str, batch_id: int | None = None) -
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    """``topic, total, suspicious`` over all completed batches of a counting monitor."""
-    counts = _read(spark, f"{root}/counts", _COUNTS_SCHEMA)
-    if counts is None:
-        counts = spark.createDataFrame([], _COUNTS_SCHEMA)
-    done = counts.filter(F.col("batch_id") <= F.lit(committed_batch(spark, root)))
-    return done.groupBy("topic").agg(F.sum("total").alias("total"), F.sum("suspicious").alias("suspicious"))
+    """``topic, total, suspicious`` of the whole stream up to the latest complete batch of a counting monitor."""
+    return _totals(spark, root, committed_batch(spark, root))
+
+
+def _totals(spark: SparkSession, root: str, batch_id: int | None) -> DataFrame:
+    counts = None if batch_id is None else _read(spark, f"{root}/counts/batch_id={batch_id}", _COUNTS_SCHEMA)
+    return spark.createDataFrame([], _COUNTS_SCHEMA) if counts is None else counts
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class SnapshotUpdater:
@@ -93,13 +106,23 @@ class SnapshotUpdater:
         self.root = root
         self.n = n
         self.count = count
+        self._own_batches: list[int] = []
 
-    def _add_counts(self, batch: DataFrame, batch_id: int) -> None:
-        counts = topic_counts(flag_suspicious(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def _add_counts(self, batch: DataFrame, batch_id: int, before: int | None) -> None:
+        counts = topic_counts(flag_suspicious(batch)).select("topic", "total", "suspicious")
+        totals = counts.unionByName(_totals(batch.sparkSession, self.root, before)).groupBy("topic")
+        counts = totals.agg(F.sum("total").alias("total"), F.sum("suspicious").alias("suspicious"))
         existing = _read(batch.sparkSession, f"{self.root}/counts/batch_id={batch_id}", "topic string")
         if existing is not None:
             counts = counts.join(existing, "topic", "left_anti")
-        counts.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/counts")
+        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/counts")
+
+    def _remove_old(self, spark: SparkSession) -> None:
+        """Remove the oldest batches that this updater has written; their commits first, so that nobody begins with them."""
+        while len(self._own_batches) > KEPT_BATCHES:
+            old = self._own_batches.pop(0)
+            for table in ("commits", "snapshots", "counts"):
+                _remove(spark, f"{self.root}/{table}/batch_id={old}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -119,9 +142,12 @@ class SnapshotUpdater:
             snapshot = snapshot.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
         snapshot.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/snapshots")
         if self.count:
-            self._add_counts(batch, batch_id)
+            self._add_counts(batch, batch_id, before)
         commit = spark.createDataFrame([(batch_id, True)], _COMMIT_SCHEMA)
         commit.write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/commits")
+        if existing is None:  # else an earlier run has written part of it
+            self._own_batches.append(batch_id)
+        self._remove_old(spark)
 
 
 def start_live_monitor(
