@@ -24,7 +24,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from vigilo.config import MONITORED_TOPICS, PRIVILEGE_TOPIC
-from vigilo.plans import batch, streams
+from vigilo.plans import batch, hunting, streams
 from vigilo.sources.topics import read_kafka, read_topics_stream
 from vigilo.streaming import service
 
@@ -32,7 +32,7 @@ from vigilo.streaming import service
 def jobs() -> dict:
     """Every job of the batch and streaming plans, by name."""
     found = {}
-    for module in (batch, streams):
+    for module in (batch, hunting, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "source_dir"]:

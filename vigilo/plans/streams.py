@@ -20,11 +20,14 @@ from vigilo.config import (
     BRUTE_FORCE_ALERT_TOPIC,
     CORRELATION_ALERT_TOPIC,
     GEO_ALERT_TOPIC,
+    INSTALL_TOPIC,
     LOGIN_TOPIC,
     MONITORED_TOPICS,
     PRIVILEGE_TOPIC,
     PROCESS_ALERT_TOPIC,
     PROCESS_TOPIC,
+    REGISTRY_TOPIC,
+    USER_CREATE_TOPIC,
 )
 from vigilo.functions.json import lossy_text
 from vigilo.operators import monitor as M
@@ -32,6 +35,7 @@ from vigilo.plans.workspace import run_dir
 from vigilo.sinks.streams import write_stream
 from vigilo.sources.topics import read_topic_stream, read_topics, read_topics_stream, topic_path
 from vigilo.streaming import detections as S
+from vigilo.streaming import hunting
 from vigilo.streaming import service
 from vigilo.streaming.monitor import read_snapshot, start_live_monitor
 from vigilo.streaming.settings import default_state_store
@@ -81,6 +85,18 @@ def stream_rdp_process(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_to_sink(spark, "stream_rdp_process", alerts)
 
 
+def attack_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attack tools on command lines, new local administrators, SYSTEM services and autostart keys, streamed into a sink."""
+    records = read_topics_stream(spark, source_dir, [PROCESS_TOPIC, USER_CREATE_TOPIC, INSTALL_TOPIC, REGISTRY_TOPIC])
+    return _run_to_sink(spark, "attack_indicators", hunting.attack_indicators(records))
+
+
+def stream_slow_brute_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sources that guess passwords slowly over a day, each reported once into a sink."""
+    alerts = hunting.slow_brute_force(_stream(spark, source_dir, LOGIN_TOPIC))
+    return _run_to_sink(spark, "stream_slow_brute_force", alerts)
+
+
 def _published(spark: SparkSession, root: str) -> DataFrame:
     topics = [GEO_ALERT_TOPIC, BRUTE_FORCE_ALERT_TOPIC, PROCESS_ALERT_TOPIC, CORRELATION_ALERT_TOPIC]
     frames = [spark.read.schema(service.ALERT_SCHEMA).parquet(f"{root}/topics/{t}") for t in topics]
