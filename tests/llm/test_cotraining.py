@@ -23,6 +23,7 @@ def test_unseen_documents_are_judged_rightly(spark):
     labels = [(i, int(i % 4 != 0)) for i in range(0, 600, 3)] + [(1, None), (None, 1), (3, 0), (9999, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
     model = cotraining.fit(docs, spark.createDataFrame(labels, LABELS))
+    assert min(model.passed["text"], model.passed["metadata"]) > 100  # each view has taught the other
     got = {r.doc_id: r.kept for r in cotraining.score(docs, model).collect()}
     unseen = [i for i in range(600) if i % 3]
     assert sum(got[i] == (i % 4 != 0) for i in unseen) / len(unseen) > 0.97

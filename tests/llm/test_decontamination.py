@@ -60,6 +60,24 @@ def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
 
 
+def test_items_without_an_id_and_with_repeated_ids(spark):
+    one, two, three = (" ".join(made_up(i, 30)) for i in (1, 2, 3))
+    docs = spark.createDataFrame([(1, f"{one} {two} {three}", "", ""), (2, three, "", "")], SCHEMA)
+    benchmark = spark.createDataFrame([(None, one), (7, two), (None, three), (7, three)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    assert sorted(found, key=str) == [(1, 7), (1, None), (2, 7), (2, None)]
+
+
+def test_shared_instructions_are_no_leaks():
+    instruction = "choose the best answer to the question that follows below now"
+    texts = [f"{instruction} {' '.join(made_up(i, 25))}" for i in range(200)]
+    items = decontamination.Benchmark([*enumerate(texts), (500, instruction), (501, texts[3])])
+    assert items.leaks(f"{' '.join(made_up(900, 200))} {instruction.replace('now', 'here')[:40]} {' '.join(made_up(901, 200))}") == []
+    around = " ".join(made_up(902, 50))
+    assert [leak[0] for leak in items.leaks(f"{around} {' '.join(made_up(3, 25))} {around}")] == [3, 501]
+    assert [leak[0] for leak in items.leaks(f"{around} {texts[5]} {around}")] == [5, 500]
+
+
 def test_empty_tables(spark):
     none, no_items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_leaks(none, no_items).count() == 0

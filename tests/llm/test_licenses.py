@@ -23,6 +23,17 @@ def test_layout_case_and_copyright_lines_do_not_matter(spark):
     assert {r.doc_id: r.notices for r in got if r.notices} == {None: ["MIT"], 4: ["ISC"], 5: ["CC-BY-NC-4.0", "MIT"]}
 
 
+def test_short_licenses_have_many_titles(spark):
+    texts = []
+    for name in ("MIT", "ISC"):
+        body = next(t for known, t in licenses.KNOWN_TEXTS if known == name).partition("\n\n")[2]
+        titles = ["", f"{name} License", f"The {name} License", f"The {name} License ({name})", f"{name} License ({name})"]
+        texts += [(name, f"{title}\n\nCopyright (c) 2020 Someone\n\n{body}") for title in titles]
+    rows = [(i, text, "", "", "") for i, (_, text) in enumerate(texts)]
+    got = {r.doc_id: r.license for r in licenses.scan(spark.createDataFrame(rows, SCHEMA), licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
 def test_long_licenses_and_file_headers(spark):
     full = dict(licenses.full_texts())
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(full)

@@ -12,20 +12,25 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilo.llm.rows import keep_rows
+from vigilo.llm.text import staged
 
-#: Labelled and unlabelled documents used for fitting, at most, each.
+VIEWS = ("text", "metadata")
+#: Labelled documents used for fitting, at most.
 SAMPLE = 20_000
 ROUNDS = 4
-#: How sure a view must be of a label it passes on, and how many it passes on in a round.
+#: A view passes on a label where this share of held-back documents, at least ``LEAST_SURE``, had it.
 CONFIDENCE = 0.97
+LEAST_SURE = 10
+#: Documents of each label that a view passes on in a round, at most.
 PER_ROUND = 1_000
 RIDGE = 1.0
 HELD_BACK = 5
@@ -97,11 +102,12 @@ def _chance(odds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Both views and the log odds of good quality before any evidence."""
+    """Both views, the log odds of good quality before any evidence, and how many labels each view has passed on."""
 
     text: View | None
     metadata: View | None
     prior: float = 0.0
+    passed: dict[str, int] = field(default_factory=dict)
 
     def score(self, text_x: np.ndarray, metadata_x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chance of good quality: by both views, by the text and by the metadata."""
@@ -117,64 +123,99 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.array(text, dtype=float), np.array([metadata_features(*k) for k in known], dtype=float)
 
 
-def _teach(pupil: list, teacher: View, seen: np.ndarray, shown: np.ndarray, used: np.ndarray) -> None:
-    """Add to the pupil's training rows those pool rows whose label the teacher is surest of."""
-    chance = _chance(teacher.evidence(seen))
-    sure = np.flatnonzero((np.maximum(chance, 1 - chance) >= CONFIDENCE) & ~used)
-    for label in (0, 1):
-        rows = sure[(chance[sure] > 0.5) == bool(label)]
-        rows = rows[np.argsort(-np.abs(chance[rows] - 0.5), kind="stable")][:PER_ROUND]
-        used[rows] = True
-        pupil.append((shown[rows], np.full(len(rows), float(label))))
+def _sure_from(view: View, x: np.ndarray, y: np.ndarray, label: int) -> float:
+    """The evidence from which on ``view`` has been right about ``label`` on held-back rows, infinite if it never is."""
+    evidence = (1 if label else -1) * view.evidence(x)
+    order = np.argsort(-evidence, kind="stable")
+    evidence, right = evidence[order], np.cumsum(y[order] == label)
+    seen = np.arange(1, len(y) + 1)
+    # Rows with equal evidence are passed on together or not at all.
+    enough = (seen >= LEAST_SURE) & (right >= CONFIDENCE * seen) & np.append(evidence[1:] < evidence[:-1], True)
+    return float(evidence[np.flatnonzero(enough)[-1]]) if enough.any() else math.inf
 
 
-def co_train(text_x: np.ndarray, metadata_x: np.ndarray, y: np.ndarray, pool_text: np.ndarray, pool_metadata: np.ndarray) -> QualityModel:
-    """Fit both views on labelled rows and a pool of unlabelled ones. One class only: nothing to tell apart."""
-    held = np.arange(len(y)) % HELD_BACK == 0
-    if len({*y[~held]}) < 2:
-        return QualityModel(None, None)
-    for_text, for_metadata = [(text_x[~held], y[~held])], [(metadata_x[~held], y[~held])]
-    used_text, used_metadata = np.zeros(len(pool_text), bool), np.zeros(len(pool_text), bool)
-    for turn in range(ROUNDS + 1):
-        text, metadata = (View.fit(np.vstack([x for x, _ in part]), np.concatenate([v for _, v in part])) for part in (for_text, for_metadata))
-        if turn < ROUNDS and len(pool_text):
-            for view, x in ((text, text_x), (metadata, metadata_x)):
-                view.calibrate(x[held], y[held])
-            _teach(for_metadata, text, pool_text, pool_metadata, used_metadata)
-            _teach(for_text, metadata, pool_metadata, pool_text, used_text)
-    for view, x in ((text, text_x), (metadata, metadata_x)):
-        view.calibrate(x[held], y[held])
-    good = y[held].sum() + 0.5
-    return QualityModel(text, metadata, math.log(good / (held.sum() - good + 1)))
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1).astype(float)
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on ``docs`` and ``labels`` (``doc_id``, ``quality`` 0 or 1).
+def _surest(pool: DataFrame, views: dict[str, View], limits: dict[tuple[str, int], float], used: dict[str, set[int]]) -> pa.Table:
+    """The ``PER_ROUND`` documents of each label that each view is surest of, out of all unlabelled ones."""
+    schema = pa.schema([("teacher", pa.string()), ("label", pa.int32()), ("sure", pa.float64()), ("id", pa.int64()), *((c, pa.list_(pa.float32())) for c in VIEWS)])
 
-    Uses at most ``SAMPLE`` labelled and ``SAMPLE`` other documents, the first
-    by hash of their id, which bounds what reaches the driver. Null ids and
-    labels are left out; of several labels for one id the lowest counts.
-    """
-    order = F.xxhash64("doc_id")
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
-    known = known.orderBy(order, "doc_id").limit(SAMPLE)
-    others = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(order, "doc_id").limit(SAMPLE)
-    chosen = known.union(others.withColumn("label", F.lit(None).cast("double"))).groupBy("doc_id").agg(F.max("label").alias("label"))
-    rows = docs.select(docs["doc_id"].alias("id"), "text", "source", "lang", "n_chars").join(F.broadcast(chosen), F.col("id") == F.col("doc_id"))
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            for teacher, view in views.items():
+                evidence = view.evidence(_matrix(batch.column(teacher))) if len(ids) else np.empty(0)
+                fresh = ~np.isin(ids, list(used[teacher]))
+                for label in (0, 1):
+                    sure = evidence if label else -evidence
+                    rows = np.flatnonzero((sure >= limits[teacher, label]) & fresh)
+                    rows = rows[np.argsort(-sure[rows], kind="stable")][:PER_ROUND]
+                    part = batch.take(pa.array(rows))
+                    named = [pa.array([teacher] * len(rows), pa.string()), pa.array([label] * len(rows), pa.int32()), pa.array(sure[rows])]
+                    yield pa.RecordBatch.from_arrays([*named, part.column("id"), *(part.column(c) for c in VIEWS)], schema=schema)
+
+    columns = "teacher string, label int, sure double, id long, text array<float>, metadata array<float>"
+    found = pool.select("id", *VIEWS).mapInArrow(chosen, columns)
+    order = [F.col("sure").desc(), F.xxhash64("id")]
+    # Ranked in parts first, so that no task gets the candidates of all others.
+    for group in (["teacher", "label", F.pmod(F.xxhash64("id"), F.lit(64))], ["teacher", "label"]):
+        found = found.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("place") <= PER_ROUND)
+    return found.select("teacher", "label", "id", *VIEWS).toArrow()
+
+
+def _with_features(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``id, label`` and the features of both views for every document with an id."""
+    rows = docs.select(
+        docs["doc_id"].cast("long").alias("id"), docs["text"], docs["source"].cast("string").alias("source"),
+        docs["lang"].cast("string").alias("lang"), docs["n_chars"].cast("long").alias("n_chars"),
+    ).where("id IS NOT NULL")
+    rows = rows.join(F.broadcast(known), F.col("id") == F.col("doc_id"), "left")
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, metadata = _features(batch)
-            columns = [batch.column("id"), batch.column("label"), pa.array(list(text), pa.list_(pa.float64())), pa.array(list(metadata), pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "text", "metadata"])
+            views = [pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())) for x in _features(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *views], names=["id", "label", *VIEWS])
+
+    needed = rows.select("id", "label", "text", "source", "lang", "n_chars")
+    return needed.mapInArrow(computed, "id long, label double, text array<float>, metadata array<float>")
 
-    sample = rows.select(F.col("id").cast("long").alias("id"), "label", "text", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("long"))
-    found = sample.mapInArrow(computed, "id long, label double, text array<double>, metadata array<double>").toPandas().sort_values("id")
-    if found.empty:
+
+def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Train on ``docs`` and ``labels`` (``doc_id``, ``quality`` 0 or 1).
+
+    Uses at most ``SAMPLE`` labelled documents, the first by hash of their id,
+    which bounds what reaches the driver. What a view passes on comes from all
+    other documents. Null ids and labels are left out; of several labels for
+    one id the lowest counts. With one class only there is nothing to tell apart.
+    """
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    features = staged(_with_features(docs, known), "quality_features")
+    labelled = features.where("label IS NOT NULL").dropDuplicates(["id"]).toArrow().sort_by("id").combine_chunks()
+    y = labelled["label"].to_numpy()
+    held = np.arange(len(y)) % HELD_BACK == 0
+    if len({*y[~held]}) < 2:
         return QualityModel(None, None)
-    text, metadata, y = np.array(found["text"].tolist()), np.array(found["metadata"].tolist()), found["label"].to_numpy(float)
-    labelled = ~np.isnan(y)
-    return co_train(text[labelled], metadata[labelled], y[labelled], text[~labelled], metadata[~labelled])
+    x = {name: _matrix(labelled[name].combine_chunks()) for name in VIEWS}
+    lessons = {name: [(x[name][~held], y[~held])] for name in VIEWS}
+    used: dict[str, set[int]] = {name: set() for name in VIEWS}
+    for turn in range(ROUNDS + 1):
+        views = {name: View.fit(np.vstack([rows for rows, _ in part]), np.concatenate([v for _, v in part])) for name, part in lessons.items()}
+        for name, view in views.items():
+            view.calibrate(x[name][held], y[held])
+        limits = {(name, label): _sure_from(view, x[name][held], y[held], label) for name, view in views.items() for label in (0, 1)}
+        if turn == ROUNDS or min(limits.values()) == math.inf:
+            break
+        passed = _surest(features.where("label IS NULL"), views, limits, used)
+        for teacher, pupil in (VIEWS, VIEWS[::-1]):
+            rows = passed.filter(pc.equal(passed["teacher"], teacher)).combine_chunks()
+            if len(rows):
+                used[teacher].update(rows["id"].to_pylist())
+                lessons[pupil].append((_matrix(rows[pupil].combine_chunks()), rows["label"].to_numpy().astype(float)))
+    good = y[held].sum() + 0.5
+    return QualityModel(*(views[name] for name in VIEWS), math.log(good / (held.sum() - good + 1)), {name: len(ids) for name, ids in used.items()})
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -31,8 +31,11 @@ MIN_SIMILARITY = 0.8
 MIN_PASSAGE = 13
 #: Words on each side of a hit that are aligned.
 AROUND = 32
-#: Benchmark text searched for at a time, in bytes; larger benchmarks take several passes.
-BLOCK_BYTES = 64 << 20
+#: A phrase of as many words as the shortest mask that so many different items have says nothing about any of them.
+SHARED_BY = 10
+#: Benchmark text searched for at a time, in bytes; larger benchmarks take several passes. Its index,
+#: which every worker holds, takes about 13 times as much.
+BLOCK_BYTES = 16 << 20
 BYTES_AT_ONCE = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(128)] + [True] * 128)
@@ -106,12 +109,32 @@ def _aligned(item: np.ndarray, words: np.ndarray, place: int, at: int) -> tuple[
     return pairs.reshape(-1, 2)[:, 0], pairs.reshape(-1, 2)[:, 1]
 
 
+def _own_words(items: list[np.ndarray]) -> list[np.ndarray]:
+    """``items`` with 0, which no text has, for the words of phrases that ``SHARED_BY`` different items have.
+
+    An item with too few words of its own stays as it is.
+    """
+    phrase = "1" * len(MASKS[0])
+    different = {words.tobytes(): np.unique(_masked(words, phrase, 0)) for words in items}
+    phrases, counts = np.unique(np.concatenate([*different.values(), np.empty(0, np.uint64)]), return_counts=True)
+    shared = phrases[counts >= SHARED_BY]
+    own = []
+    for words in items:
+        starts = np.flatnonzero(np.isin(_masked(words, phrase, 0), shared))
+        left = words.copy()
+        left[(starts[:, None] + np.arange(len(phrase))).ravel()] = 0
+        own.append(left if np.count_nonzero(left) >= len(phrase) else words)
+    return own
+
+
 class Benchmark:
     """Benchmark items indexed by their masked windows."""
 
-    def __init__(self, items: list[tuple[int, str | None]]):
-        self.items = [(item, words) for item, text in items if len(words := word_hashes(text)) >= len(MASKS[0])]
-        self.needed = [math.ceil(MIN_SIMILARITY * min(len(words), MIN_PASSAGE)) for _, words in self.items]
+    def __init__(self, items: list[tuple[int | None, str | None]]):
+        known = [(item, words) for item, text in items if len(words := word_hashes(text)) >= len(MASKS[0])]
+        self.items = list(zip([item for item, _ in known], _own_words([words for _, words in known]), strict=True))
+        self.sizes = [np.count_nonzero(words) for _, words in self.items]
+        self.needed = [math.ceil(MIN_SIMILARITY * min(size, MIN_PASSAGE)) for size in self.sizes]
         parts = [
             (hashes := _masked(words, mask, m), np.full(len(hashes), i), np.arange(len(hashes)))
             for i, (_, words) in enumerate(self.items) for m, mask in enumerate(MASKS)
@@ -136,14 +159,14 @@ class Benchmark:
                     tried[i, a - place].add(a)
 
         def found(i: int, equal: int, first: int) -> None:
-            item_id, item = self.items[i]
-            best[item_id] = max(best.get(item_id, (0.0, 0)), (equal / len(item), -first))
+            item_id = self.items[i][0]
+            best[item_id] = max(best.get(item_id, (0.0, 0)), (equal / self.sizes[i], -first))
 
         for i, start in tried:
             item = self.items[i][1]
             low, high = max(start, 0), min(start + len(item), len(words))
             same = low + np.flatnonzero(words[low:high] == item[low - start : high - start])
-            if len(same) / len(item) >= MIN_SIMILARITY:
+            if len(same) / self.sizes[i] >= MIN_SIMILARITY:
                 found(i, len(same), low)
             elif (first := _passage(same, same, self.needed[i])) is not None:
                 found(i, len(same), first)
@@ -156,7 +179,7 @@ class Benchmark:
                     in_item, in_text = _aligned(item, words, at - start, at)
                     if (first := _passage(in_item, in_text, self.needed[i])) is not None:
                         found(i, len(in_item), first)
-        return sorted((item_id, -low, alike) for item_id, (alike, low) in best.items())
+        return sorted(((item_id, -low, alike) for item_id, (alike, low) in best.items()), key=lambda leak: (leak[0] is None, leak))
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
@@ -176,7 +199,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``MIN_SIMILARITY`` of its words equal. ``similarity`` is the share of the
     item's words found at that place, so it is low for a short quotation.
     Items with fewer words than the shortest mask are too short to tell from
-    chance and are not searched for. Null and empty texts contain nothing. Repeated rows of
+    chance and are not searched for. Phrases that ``SHARED_BY`` different items
+    have, such as instructions, do not count. Items with the same id, or with
+    none, are reported as one, at the best place. Null and empty texts contain nothing. Repeated rows of
     ``docs`` are each reported. Clean documents give no row.
     """
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])

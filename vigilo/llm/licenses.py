@@ -84,6 +84,9 @@ def _usual_forms(text: str) -> set[str]:
     """A licence text as it is often copied: without title, numbers or appendix, or with an older address."""
     forms = {text} | {_FSF.sub(address, text) for address in _OLD_FSF}
     forms |= {form[: form.index(_END) + end] for form in forms if _END in form for end in (0, len(_END))}
+    title = text.partition("\n\n")[0]
+    if title.endswith(" License") and title.count(" ") == 1:
+        forms |= {form.replace(title, other, 1) for form in forms for other in (f"The {title}", f"The {title} ({title.split()[0]})", f"{title} ({title.split()[0]})", "")}
     if text.startswith("BSD"):
         forms |= {re.sub(r"(?m)^\d\. ", "", form) for form in forms}
         forms |= {form.split("\n\n", 1)[1] for form in forms}
@@ -132,7 +135,7 @@ def _headers(canonical: Column) -> Column:
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """``(license, license_digest)`` of each known text: short and long licences, notices and headers if none are given."""
     if texts is None:
-        texts = [*KNOWN_TEXTS, *HEADERS, *((name, form) for name, text in full_texts() for form in sorted(_usual_forms(text)))]
+        texts = [*HEADERS, *((name, form) for name, text in [*KNOWN_TEXTS, *full_texts()] for form in sorted(_usual_forms(text)))]
     known = spark.createDataFrame(texts, "license string, text string")
     return known.select("license", _digest(_canonical_lines(known["text"])).alias("license_digest")).dropDuplicates(["license_digest"])
 
