@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 from collections import Counter
 
@@ -22,8 +21,8 @@ def plain(texts):
             if seen[d[i : i + 400]] > 1:
                 gone[i : i + 400] = b"\1" * 400
         kept = bytes(b for b, g in zip(d, gone, strict=True) if not g)
-        cuts = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
-        yield len(d), sum(gone), cuts, hashlib.sha256(kept).hexdigest()
+        edges = [i for i in range(len(d) + 1) if (i > 0 and gone[i - 1]) != (i < len(d) and bool(gone[i]))]
+        yield len(d), list(zip(edges[::2], edges[1::2], strict=True)), kept
 
 
 def made_up():
@@ -50,14 +49,14 @@ def test_matches_a_comparison_of_all_passages(spark, monkeypatch, gathered):
     monkeypatch.setattr(repeats, "GATHERED", gathered)
     texts = made_up()
     docs = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
-    got = sorted(tuple(r) for r in repeats.remove_repeats(docs).collect())
+    got = sorted((r.doc_id, r.n_bytes, [tuple(cut) for cut in r.removed], bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
     assert got == [(i, *p) for i, p in enumerate(plain(texts))]
 
 
 def test_repeated_rows_null_ids_and_long_texts(spark):
     long = " ".join(map(str, range(250_000)))
     rows = [(None, "y" * 50 + long[:500], None, None, None), (1, long, "", "", ""), (2, "é" * 300, "", "", ""), (2, "é" * 300, "", "", "")]
-    got = sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
+    got = sorted((r.doc_id or 0, r.n_bytes - len(r.kept), len(r.removed)) for r in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(0, 500, 1), (1, 500, 1), (2, 600, 1), (2, 600, 1)]
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -42,6 +42,8 @@ def test_widely_copied_values_are_examples(spark):
     assert len(got) == len(rows())
     assert {r.doc_id for r in got if r.examples} == {0, 1, 2, 3}
     assert [len(r.spans) for r in got if r.doc_id == 20] == [1, 1]
+    # Four repositories of one owner have the same live value; the other live ones are in a single repository.
+    assert {r.doc_id for r in got if r.reused} == {10, 11, 12, 13}
 
 
 def test_redaction_keeps_rows_and_other_columns(spark):

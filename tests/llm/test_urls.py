@@ -45,3 +45,13 @@ def test_links_in_pages(spark):
     ]
     pages = spark.createDataFrame([(i, f"u{i}", h, "", "") for i, h in enumerate(html)] + [(9, None, html[0], "", "")], PAGES)
     assert sorted(map(tuple, urls.canonical_links(pages).collect())) == [("u0", "http://c/1"), ("u1", "http://c/2"), ("u2", "http://c/3")]
+
+
+def test_copies_of_an_article_share_their_verdict(spark):
+    pages = [  # made up for this test
+        ("http://bad.net/1", "<p>One</p>"), ("http://a.x/2", "<p>Two</p>"), ("http://a.x/3", "<article> </article>"), ("http://a.x/4", None),
+        ("http://bad.net/5", "<article>Same</article>"), ("http://a.x/6", "<article>Same</article>"), ("http://example.net/en/7", ""),
+    ]
+    table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages, 1)], "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in urls.judge(table, urls.shared_articles(table)).collect()}
+    assert verdicts == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "block", 6: "block", 7: "allow"}

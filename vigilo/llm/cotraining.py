@@ -27,9 +27,10 @@ VIEWS = ("text", "metadata")
 #: Labelled documents used for fitting, at most.
 SAMPLE = 20_000
 ROUNDS = 4
-#: A view passes on a label where this share of held-back documents, at least ``LEAST_SURE``, had it.
+#: A view passes on a label where this share of held-back documents had it, and where chance alone
+#: would not explain that: by so many standard deviations they had it more often than all documents.
 CONFIDENCE = 0.97
-LEAST_SURE = 10
+DEVIATIONS = 2.6
 #: Documents of each label that a view passes on in a round, at most.
 PER_ROUND = 1_000
 RIDGE = 1.0
@@ -124,13 +125,15 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sure_from(view: View, x: np.ndarray, y: np.ndarray, label: int) -> float:
-    """The evidence from which on ``view`` has been right about ``label`` on held-back rows, infinite if it never is."""
+    """The evidence from which on ``view`` is surely right about ``label``, judged on held-back rows; infinite if it never is."""
     evidence = (1 if label else -1) * view.evidence(x)
     order = np.argsort(-evidence, kind="stable")
     evidence, right = evidence[order], np.cumsum(y[order] == label)
     seen = np.arange(1, len(y) + 1)
+    share, spread = right / seen, DEVIATIONS**2 / seen
+    at_least = (share + spread / 2 - np.sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
     # Rows with equal evidence are passed on together or not at all.
-    enough = (seen >= LEAST_SURE) & (right >= CONFIDENCE * seen) & np.append(evidence[1:] < evidence[:-1], True)
+    enough = (share >= CONFIDENCE) & (at_least > np.mean(y == label)) & np.append(evidence[1:] < evidence[:-1], True)
     return float(evidence[np.flatnonzero(enough)[-1]]) if enough.any() else math.inf
 
 

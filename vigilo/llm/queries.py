@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import collocations, cotraining, decontamination, language, licenses, mixing, quality_rules, repeats, secrets, simhash, warc
+from vigilo.llm import collocations, cotraining, decontamination, language, licenses, mixing, quality_rules, repeats, secrets, simhash, urls, warc
 from vigilo.plans.workspace import run_dir
 
 
@@ -37,7 +37,7 @@ def _joined(spans: Column) -> Column:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document, counted by kind, and how many of them look live."""
+    """Credentials in every document, counted by kind, how many of them look live, and how many of these are reused."""
     found = secrets.scan(_table(spark, folder, "documents"))
 
     def count(kind: int) -> Column:
@@ -45,9 +45,10 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"] < len(secrets.BASE_KINDS))
     live = F.size(F.filter("spans", lambda s: ~F.array_contains(F.col("examples"), s["key"]))).cast("long")
+    reused = F.size(F.filter("spans", lambda s: F.array_contains(F.col("reused"), s["key"]))).cast("long")
     return found.select(
         "doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(secrets.BASE_KINDS)),
-        F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"), live.alias("n_live"),
+        F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"), live.alias("n_live"), reused.alias("n_reused"),
     )
 
 
@@ -62,6 +63,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "source", "mix_epoch", "mix_block")
 
 
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """URL verdicts for all pages, which also hold for other URLs of the same article."""
+    pages = _table(spark, folder, "pages")
+    return urls.judge(pages, urls.canonical_links(pages).union(urls.shared_articles(pages)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of them, by checksum of the id, is held out from learning."""
     docs = _table(spark, folder, "documents")
@@ -77,7 +84,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
-    return repeats.remove_repeats(_table(spark, folder, "documents"))
+    left = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

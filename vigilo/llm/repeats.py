@@ -13,7 +13,6 @@ far two pieces agree around the anchor.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -81,9 +80,6 @@ def agreeing(befores: list[bytes], afters: list[bytes]) -> list[tuple[int, int]]
     ``befores`` are read backwards. Pieces in no such passage get ``(0, 0)``.
     """
     n = len(afters)
-    if n == 2:
-        before, after = common_prefix(*befores), common_prefix(*afters)
-        return [(before, after) if before + after >= LENGTH else (0, 0)] * 2
 
     def ordered(strings: list[bytes], known: int) -> tuple[np.ndarray, np.ndarray]:
         order = sorted_order(strings, known)
@@ -151,9 +147,12 @@ def _hashed_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for key, start, piece in zip(*(batch.column(c) for c in ("key", "start", "piece")), strict=True):
             data = piece.as_py()
-            hashes = np.array([xxhash.xxh3_64_intdigest(data[k : k + LENGTH]) for k in range(len(data) - LENGTH + 1)], dtype=np.uint64).view(np.int64)
+            # With 128 bits, different passages have different hashes at any size of corpus.
+            digests = b"".join([xxhash.xxh3_128_digest(data[k : k + LENGTH]) for k in range(len(data) - LENGTH + 1)])
+            hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
             starts = np.arange(len(hashes)) + start.as_py()
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), key.as_py())), pa.array(starts), pa.array(np.full(len(hashes), start.as_py()))], names=["passage", "key", "start", "piece_start"])
+            same = [pa.array(np.full(len(hashes), value.as_py())) for value in (key, start)]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), same[0], pa.array(starts), same[1]], names=["passage", "more", "key", "start", "piece_start"])
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
@@ -170,45 +169,49 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     gathered = pieces.where("NOT often").groupBy("anchor").agg(F.collect_list(F.struct("key", "start", "place", "piece")).alias("pieces"))
     compared = gathered.where(F.size("pieces") > 1).select("pieces").mapInArrow(_compared, "key long, start long, end long")
 
-    passages = pieces.where("often").select("key", "start", "piece").mapInArrow(_hashed_passages, "passage long, key long, start long, piece_start long")
+    passages = pieces.where("often").select("key", "start", "piece").mapInArrow(_hashed_passages, "passage long, more long, key long, start long, piece_start long")
     # Written on its own, so that the join can split a passage that very many texts share.
-    twice = staged(passages.groupBy(F.col("passage").alias("known")).agg(F.count("*").alias("n")).where("n > 1"), "passage_counts")
-    counted = passages.join(twice, F.col("passage") == F.col("known")).groupBy("key", "piece_start").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
+    twice = staged(passages.groupBy(F.col("passage").alias("known"), F.col("more").alias("known_more")).agg(F.count("*").alias("n")).where("n > 1"), "passage_counts")
+    counted = passages.join(twice, (F.col("passage") == F.col("known")) & (F.col("more") == F.col("known_more"))).groupBy("key", "piece_start").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
     return compared.union(counted.select("key", "start", "end"))
 
 
-def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, int, int, int]:
-    """The text without its spans, its bytes, the bytes removed and the number of separate cuts, as ``(sha256, ...)``."""
-    data = (text or "").encode()
-    digest, done, removed, cuts = hashlib.sha256(), 0, 0, 0
-    for span in sorted(spans or [], key=lambda s: s["start"]):
-        if span["start"] > done or not cuts:
-            digest.update(data[done : span["start"]])
-            cuts, done = cuts + 1, span["start"]
-        removed += max(span["end"] - done, 0)
-        done = max(done, span["end"])
-    digest.update(data[done:])
-    return digest.hexdigest(), len(data), removed, cuts
+def _cut(data: bytes, spans: list[dict]) -> tuple[bytes, list[dict]]:
+    """``data`` without its spans, and these merged where they overlap or touch."""
+    kept, merged, done = [], [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if merged and span["start"] <= done:
+            merged[-1]["end"] = max(done, span["end"])
+        else:
+            kept.append(data[done : span["start"]])
+            merged.append(dict(span))
+        done = merged[-1]["end"]
+    return b"".join([*kept, data[done:]]), merged
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of every row of ``docs`` (``doc_id``, ``text``) without repeated passages.
 
-    Gives ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (separate cuts)
-    and ``kept_sha256`` (of the bytes left). A byte goes if any string of
-    ``LENGTH`` bytes over it also starts elsewhere, in another row or in the
-    same; all copies go. Repeated rows thus remove each other. A null text is
-    an empty one, and texts under ``LENGTH`` bytes lose nothing.
+    Gives ``doc_id``, ``n_bytes`` (of the whole text), ``removed`` (``start``
+    and ``end`` of each separate cut) and ``kept``, the bytes left, which may
+    end within a character. A byte goes if any string of ``LENGTH`` bytes over
+    it also starts elsewhere, in another row or in the same; all copies go.
+    Repeated rows thus remove each other. A null text is an empty one, and
+    texts under ``LENGTH`` bytes lose nothing.
     """
     keyed = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], F.xxhash64(docs["doc_id"], docs["text"]).alias("key"))
     spans = repeated_spans(keyed.select("key", "text"))
     by_text = spans.groupBy(F.col("key").alias("span_key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            rows = [_cut(text.as_py(), spans.as_py()) for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True)]
-            numbers = [pa.array([r[k] for r in rows], pa.int64()) for k in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers, pa.array([r[0] for r in rows], pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                texts = [(text.as_py() or "").encode() for text in part.column("text")]
+                rows = [_cut(text, spans or []) for text, spans in zip(texts, part.column("spans").to_pylist(), strict=True)]
+                columns = [part.column("doc_id"), pa.array(list(map(len, texts)), pa.int64()), pa.array([r[1] for r in rows], cuts), pa.array([r[0] for r in rows], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "removed", "kept"])
 
     joined = keyed.join(by_text, F.col("key") == F.col("span_key"), "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return joined.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

@@ -2,7 +2,8 @@
 
 Candidates are found by pattern. Their values are then counted over the whole
 corpus, by distinct repository and owner. A value that many owners have is a
-copied example; one that few have looks live.
+copied example; one that few have looks live. A live one in many repositories of
+its owner is reused, so it has to be replaced in all of them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ KINDS = [
 BASE_KINDS = ("assign", "access", "hex")
 #: A value that so many owners have is an example.
 EXAMPLE_OWNERS = 3
+#: A live value in so many repositories is reused.
+REUSED_REPOS = 3
 SPAN = "struct<start:int,kind:int,end:int,key:bigint>"
 
 
@@ -57,8 +60,8 @@ def find_spans(text: Column) -> Column:
     return F.array_sort(F.concat(base, opaque))
 
 
-def example_values(spans: DataFrame) -> DataFrame:
-    """``key`` of the values that at least ``EXAMPLE_OWNERS`` owners have.
+def common_values(spans: DataFrame) -> DataFrame:
+    """``key, is_example`` of the values that at least ``EXAMPLE_OWNERS`` owners or ``REUSED_REPOS`` repositories have.
 
     ``spans`` has ``owner``, ``repo`` and an array ``spans`` per row. A value
     is counted once per repository, then once per owner, so one that fills a
@@ -67,27 +70,29 @@ def example_values(spans: DataFrame) -> DataFrame:
     seen = spans.select("owner", "repo", F.explode("spans.key").alias("key")).distinct()
     by_owner = seen.groupBy("key", "owner").agg(F.count("*").alias("repos"))
     owners = by_owner.groupBy("key").agg(F.count("*").alias("owners"), F.sum("repos").alias("repos"))
-    return owners.where(F.col("owners") >= EXAMPLE_OWNERS)
+    is_example = F.col("owners") >= EXAMPLE_OWNERS
+    return owners.where(is_example | (F.col("repos") >= REUSED_REPOS)).select("key", is_example.alias("is_example"))
 
 
 def _judged(found: DataFrame) -> DataFrame:
-    """``found`` with ``examples``, the keys among its ``spans`` that are examples; ``row`` names each row."""
-    examples = example_values(found).select(F.col("key").alias("example"))
+    """``found`` with ``examples`` and ``reused``, the keys among its ``spans`` that are so; ``row`` names each row."""
+    common = common_values(found).select(F.col("key").alias("common"), "is_example")
     keys = found.select("row", F.explode(F.array_distinct("spans.key")).alias("key"))
-    by_row = keys.join(examples, F.col("key") == F.col("example")).groupBy(F.col("row").alias("of_row")).agg(F.collect_list("key").alias("examples"))
+    lists = [F.collect_list(F.when(test, F.col("key"))).alias(name) for name, test in (("examples", F.col("is_example")), ("reused", ~F.col("is_example")))]
+    by_row = keys.join(common, F.col("key") == F.col("common")).groupBy(F.col("row").alias("of_row")).agg(*lists)
     joined = found.join(by_row, F.col("row") == F.col("of_row"), "left").drop("of_row")
-    joined = joined.withColumn("examples", F.coalesce("examples", F.array().cast("array<bigint>")))
+    joined = joined.withColumns({name: F.coalesce(name, F.array().cast("array<bigint>")) for name in ("examples", "reused")})
     opaque = len(BASE_KINDS)
     kept = F.filter("spans", lambda s: (s["kind"] < opaque) | ~F.array_contains(F.col("examples"), s["key"]))
     return joined.withColumn("spans", kept)
 
 
 def scan(docs: DataFrame, owner_col: str = "source", repo_col: str = "doc_id") -> DataFrame:
-    """``(doc_id, spans, examples)`` for every row of ``docs``.
+    """``(doc_id, spans, examples, reused)`` for every row of ``docs``.
 
     ``spans`` has ``start``, ``kind`` (its place in ``KINDS``), ``end`` and
     ``key`` (a hash of the value) of each finding; ``examples`` has the keys
-    that are widely copied. Offsets count characters, ends exclusive. A null
+    that are widely copied, and ``reused`` those of live values in several repositories. Offsets count characters, ends exclusive. A null
     text is an empty one. Null owners are one owner. Repeated rows keep a row
     each but count once, and an empty table gives an empty result.
     """
@@ -95,7 +100,7 @@ def scan(docs: DataFrame, owner_col: str = "source", repo_col: str = "doc_id") -
         docs["doc_id"], docs[owner_col].alias("owner"), docs[repo_col].alias("repo"),
         find_spans(docs["text"]).alias("spans"), F.monotonically_increasing_id().alias("row"),
     )
-    return _judged(staged(found, "secret_spans")).select("doc_id", "spans", "examples")
+    return _judged(staged(found, "secret_spans")).select("doc_id", "spans", "examples", "reused")
 
 
 def redact(docs: DataFrame, owner_col: str = "source", repo_col: str = "doc_id") -> DataFrame:

@@ -45,6 +45,18 @@ def canonical_links(pages: DataFrame) -> DataFrame:
     return pages.select(pages["url"].alias("url"), targets).where("target <> '' AND url IS NOT NULL")
 
 
+def shared_articles(pages: DataFrame) -> DataFrame:
+    """``(url, target)`` for pages (``url``, ``html``) with the same ``<article>``: each leads to the first URL that has it.
+
+    Pages without an article, or with a blank one, have nothing in common.
+    """
+    text = F.regexp_extract(pages["html"], r"(?s)<article\b[^>]*>(.*?)</article>", 1)
+    article = F.xxhash64(text, F.when(~text.rlike(r"\S"), pages["url"]))  # its own URL keeps a page without text apart
+    keyed = pages.where(pages["html"].isNotNull() & pages["url"].isNotNull()).select(pages["url"].alias("url"), article.alias("article"))
+    first = keyed.groupBy("article").agg(F.min("url").alias("target"))
+    return keyed.join(first, "article").where("url <> target").select("url", "target")
+
+
 def judge(pages: DataFrame, aliases: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages`` (``page_id``, ``url``).
 
