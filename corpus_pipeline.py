@@ -3,6 +3,10 @@
 Documents of low quality, near-duplicates and leaked benchmark passages go,
 credentials are masked, and the rest is mixed from its sources. Each stage
 works on the written result of the one before.
+
+An empty table gives an empty mix. Any column may be null or hold very long
+texts; of repeated rows one stays, and further columns pass through unchanged,
+whatever their names.
 """
 
 from __future__ import annotations
