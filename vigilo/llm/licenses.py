@@ -111,7 +111,7 @@ def _canonical_lines(text: Column) -> Column:
 
 def _flat(canonical: Column) -> Column:
     """A canonical text on one line, in the usual spelling."""
-    flat = F.regexp_replace(canonical, r"[ \n]+", " ")
+    flat = F.regexp_replace(canonical, r" ?\n[ \n]*", " ")
     for spelling, usual in SPELLINGS:
         flat = F.replace(flat, F.lit(spelling), F.lit(usual))
     return F.trim(flat)
@@ -119,17 +119,20 @@ def _flat(canonical: Column) -> Column:
 
 def _digest(canonical: Column) -> Column:
     """SHA-256 of a canonical text, however its lines break and whoever it names as owner; null if nothing is left of it."""
-    flat = _flat(canonical)
-    unnamed = F.when(flat.contains("in no event shall"), F.regexp_replace(flat, _OWNER, "$1 owner $2")).otherwise(flat)
-    return F.when(flat != "", F.sha2(unnamed, 256))
 
+    def digest(flat: Column) -> Column:
+        unnamed = F.when(flat.contains("in no event shall"), F.regexp_replace(flat, _OWNER, "$1 owner $2")).otherwise(flat)
+        return F.when(flat != "", F.sha2(unnamed, 256))
 
-def _headers(canonical: Column) -> Column:
-    """The canonical file headers that a text contains, as an array."""
-    flat = F.concat(F.lit(" "), _flat(canonical), F.lit(" "))
+    # As the element of an array, the flat text is computed once, however often it is used.
+    return F.get(F.transform(F.array(_flat(canonical)), digest), F.lit(0))
+
+
+def _headers(flat: Column) -> Column:
+    """The canonical file headers that a text contains, as an array; ``flat`` is the text on one line, between spaces, or null."""
     headers = [_flat(_canonical_lines(F.lit(text))) for _, text in HEADERS]
     found = F.array_compact(F.array(*[F.when(flat.contains(F.concat(F.lit(" "), h, F.lit(" "))), h) for h in headers]))
-    return F.when(canonical.contains("licen"), found).otherwise(F.array().cast("array<string>"))
+    return F.when(flat.isNotNull(), found).otherwise(F.array().cast("array<string>"))
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -151,7 +154,10 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     share their notices. ``known`` comes from ``known_licenses``.
     """
     clean = docs.select(docs["doc_id"], _canonical_lines(docs["text"]).alias("clean"))
-    lines = clean.select("doc_id", F.explode(F.concat(F.split("clean", "\n"), _headers(F.col("clean")))).alias("line")).select("doc_id", _digest(F.col("line")).alias("digest"))
+    # A column of its own, since every header is looked for in it.
+    flat = F.when(F.col("clean").contains("licen"), F.concat(F.lit(" "), _flat(F.col("clean")), F.lit(" ")))
+    lines = clean.withColumn("flat", flat).select("doc_id", F.explode(F.concat(F.split("clean", "\n"), _headers(F.col("flat")))).alias("line"))
+    lines = lines.select("doc_id", _digest(F.col("line")).alias("digest"))
     notices = (
         lines.join(known, F.col("digest") == F.col("license_digest"))
         .groupBy(F.col("doc_id").alias("noticed_id")).agg(F.array_sort(F.collect_set("license")).alias("notices"))
