@@ -46,7 +46,7 @@ def test_empty_table(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("column", ["doc_id", "source", "lang", "n_chars", "text"])
-def test_a_column_of_nulls(spark, scratch_dir, column):
+def test_a_column_of_nulls(spark, column):
     docs = documents(spark)
     odd = docs.withColumn(column, F.lit(None).cast(docs.schema[column].dataType))
     for name, stage in corpus_pipeline.STAGES:
