@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from vigilo.llm import collocations
@@ -58,6 +59,14 @@ def test_collocations_equal_a_count_of_all_phrases(spark, shard_bytes, support,
     assert got == expected
 
 
+def test_many_small_shards_leave_only_phrases_that_reach_the_support(spark):
+    rows = [(f"made up {i} unique{i} other{i}", "en") for i in range(300)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    total = sum(len(text) for text, _ in rows)
+    bitmap = collocations._possibly_frequent(texts, total, support=100, most_words=5, shard_bytes=1)
+    assert 3 <= np.bitwise_count(bitmap).sum() <= 6  # two bits each for "made", "up" and "made up"
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     n, a, left, right = 10**15 + 7, 10**12 + 3, 10**13 + 9, 10**13 + 1
     rows = [("en", None, 0, n), ("en", "a b", 2, a), ("en", "a", 1, left), ("en", "b", 1, right)]
