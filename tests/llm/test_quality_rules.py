@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -58,6 +59,16 @@ def test_empty_table_and_no_trusted_documents(spark):
     assert quality_rules.judge(docs, none.select("doc_id")).first().kept
 
 
+def test_every_trusted_document_counts(spark):
+    # 24,000 trusted texts of one word, and as many others: each text adds its word to one bucket.
+    docs = spark.range(48_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 24_000, "good").otherwise("other").alias("text"))
+    weights, _ = quality_rules.fit_ratio(docs, docs.where("doc_id < 24000"))
+    ratios = spark.range(1).select(weights.alias("w")).first().w
+    evidence = quality_rules.EVIDENCE
+    assert max(ratios) == round(math.log((24_000 + evidence) / (12_000 + evidence)), 4)
+    assert min(ratios) == round(math.log(evidence / (12_000 + evidence)), 4)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_good_documents_outside_the_trusted_set_are_kept(spark, size):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
