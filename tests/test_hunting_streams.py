@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import brute_force as BF
+import pandas as pd
 import pyarrow.parquet as pq
 from conftest import plain_rows, same_rows
 
@@ -68,9 +69,27 @@ def test_slow_brute_force(spark, folder):
     same_rows(streams.stream_slow_brute_force(spark, folder), _slow_sources(folder))
 
 
-def test_dropping_the_middle_of_bursts_changes_no_trail():
-    import pandas as pd
+def test_sources_with_few_failures_need_no_data_frame_work(monkeypatch):
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def unexpected(_):
+        raise AssertionError("a few failures were thinned out")
 
+    monkeypatch.setattr(H, "_edges", unexpected)
+    state, hour = State(), 60 * H._MINUTE
+    part = pd.DataFrame({"partition": 0, "offset": range(4), "host": ["a", "b", None, "a"], "at": [3 * hour, hour, 2 * hour, 0]})
+    assert list(H._follow_source(("10.0.0.1",), iter([part, part]), state)) == []
+    late = pd.DataFrame({"partition": [0, 1], "offset": [3, 3], "host": ["a", "c"], "at": [0, 4 * hour]})
+    (alert,) = H._follow_source(("10.0.0.1",), iter([late]), state)
+    assert alert[["failed_count", "host_count"]].values.tolist() == [[5, 3]]
+    assert state.get[0] and list(H._follow_source(("10.0.0.1",), iter([late]), state)) == []
+
+
+def test_dropping_the_middle_of_bursts_changes_no_trail():
     rng = random.Random(3)
     found = 0
     for _ in range(400):

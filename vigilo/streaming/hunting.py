@@ -95,17 +95,24 @@ def _follow_source(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
     reported, *kept = state.get if state.exists else (False, [], [], [], [])
     if reported:
         return
-    failures = pd.DataFrame(dict(zip(columns, kept, strict=True))).assign(src_ip=key[0])
+    failures = list(zip(*kept, strict=True))
     for part in parts:
-        failures = _edges(pd.concat([failures, part]) if len(failures) else part)
-    trail = first_slow_trail(failures["at"].tolist(), failures["host"].tolist())
+        failures += zip(*(part[c].tolist() for c in columns), strict=True)
+        # Most sources fail a few times only. Plain lists are many times faster for them than data frames.
+        if len(failures) > 2 * LEAST_FAILURES:
+            edges = _edges(pd.DataFrame(failures, columns=columns).assign(src_ip=""))
+            failures = list(zip(*(edges[c].tolist() for c in columns), strict=True))
+    messages = {failure[:2]: failure for failure in reversed(failures)}
+    failures = sorted(messages.values(), key=lambda failure: failure[3])
+    trail = first_slow_trail([at for *_, at in failures], [host for _, _, host, _ in failures])
     if trail:
         state.update((True, [], [], [], []))
         detected, first = (pd.Timestamp(t, unit="us", tz="UTC") for t in trail[:2])
         yield pd.DataFrame({"src_ip": [key[0]], "detected_at": [detected], "first_failure": [first], "failed_count": [trail[2]], "host_count": [trail[3]]})
     else:
-        recent = failures[failures["at"] >= failures["at"].max() - TRAIL_MICROS - LATENESS_MICROS]
-        state.update((False, *(recent[c].tolist() for c in columns)))
+        oldest = max((at for *_, at in failures), default=0) - TRAIL_MICROS - LATENESS_MICROS
+        recent = [failure for failure in failures if failure[3] >= oldest]
+        state.update((False, *([failure[i] for failure in recent] for i in range(len(columns)))))
 
 
 def slow_brute_force(logins: DataFrame) -> DataFrame:
