@@ -13,13 +13,15 @@ of a message are merged:
   join state only within the watermarks plus the ten-minute horizon.
 
 ``watermark=None`` on the correlation keeps every row in state forever, as the
-job was first wired; use it only for bounded replays.
+job was first wired; use it only for bounded replays. Its rows are packed by host
+and time first, so that the state is read once for many pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,8 @@ from vigilo.sinks.streams import write_alerts
 PO = ["partition", "offset"]
 # Ways a busy host's events are split in the streaming join; logons are copied to each.
 CORRELATION_SALT = 4
+# Rows of a task that are packed together, which bounds its memory and the size of a packed row.
+PACKED_ROWS = 1 << 19
 
 
 def _dedup(df: DataFrame, time_col: str, delay: str, delivered_once: bool) -> DataFrame:
@@ -91,6 +95,55 @@ def brute_force_stream(
     return R.brute_force_alerts(windows, threshold)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(host, bucket, salt, time)`` rows with the times of equal hosts, buckets and salts as one list."""
+
+    def packed(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = pa.Table.from_batches(rows).group_by(["host", "bucket", "salt"]).aggregate([("time", "list")])
+        columns = groups.select(["host", "bucket", "salt", "time_list"]).rename_columns(["host", "bucket", "salt", "times"])
+        return iter(columns.to_batches(max_chunksize=1000))
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= PACKED_ROWS:
+            yield from packed(held)
+            held, size = [], 0
+    if size:
+        yield from packed(held)
+
+
+def _packed_pairs(logons: DataFrame, events: DataFrame, bucket_us: int, salt: int) -> DataFrame:
+    """``ComputerName, rdp_time, priv_time`` of each logon and event on its host up to ``bucket_us`` later, from a join without watermarks.
+
+    The join reads its state once for each pair of rows. Packed rows keep that
+    in proportion to the hosts and buckets, however busy these are.
+    """
+    packed = "host string, bucket long, salt int, times array<long>"
+    time = F.unix_micros("rdp_time")
+    buckets = F.explode(F.sequence(F.floor(time / bucket_us), F.floor((time + bucket_us) / bucket_us)))
+    logons = logons.select(F.col("ComputerName").alias("host"), buckets.alias("bucket"), F.lit(0).alias("salt"), time.alias("time"))
+    logons = logons.repartition("host", "bucket").mapInArrow(_pack, packed).select(
+        "host", "bucket", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("salt"), F.col("times").alias("logons")
+    )
+    time = F.unix_micros("priv_time")
+    events = events.select(
+        F.col("ComputerName").alias("host"),
+        F.floor(time / bucket_us).alias("bucket"),
+        F.pmod(F.xxhash64(*PO), F.lit(salt)).cast("int").alias("salt"),
+        time.alias("time"),
+    )
+    events = events.repartition("host", "bucket", "salt").mapInArrow(_pack, packed).withColumnRenamed("times", "events")
+    pairs = logons.join(events, ["host", "bucket", "salt"]).select("host", F.explode("logons").alias("logon"), "events")
+    pairs = pairs.select("host", "logon", F.explode("events").alias("event"))
+    return pairs.where((F.col("event") >= F.col("logon")) & (F.col("event") <= F.col("logon") + bucket_us)).select(
+        F.col("host").alias("ComputerName"),
+        F.timestamp_micros("logon").alias("rdp_time"),
+        F.timestamp_micros("event").alias("priv_time"),
+    )
+
+
 def correlation_stream(
     logons: DataFrame,
     events: DataFrame,
@@ -111,15 +164,20 @@ def correlation_stream(
     to all of them. A busy host is then spread over ``salt`` state partitions
     for every bucket, and every true pair still meets exactly once.
     """
+    alert = [
+        F.lit(CORRELATION_ALERT_TYPE).alias("alert_type"),
+        F.lit(CORRELATION_SEVERITY).alias("severity"),
+        F.lit(CORRELATION_TECHNIQUE).alias("mitre_technique"),
+    ]
     bucket_us = int(horizon_seconds * 1_000_000)
     left = logons.filter(F.col("ComputerName").isNotNull() & F.col("rdp_time").isNotNull())
     right = events.filter(F.col("ComputerName").isNotNull() & F.col("priv_time").isNotNull())
     if watermark is not None:
         left = _dedup(left, "rdp_time", watermark, delivered_once)
         right = _dedup(right, "priv_time", watermark, delivered_once)
-    elif not delivered_once:
-        left = left.dropDuplicates(PO)
-        right = right.dropDuplicates(PO)
+    else:
+        left, right = _once(left, delivered_once), _once(right, delivered_once)
+        return _packed_pairs(left, right, bucket_us, max(1, salt)).select("*", *alert)
     rdp_us = F.unix_micros(F.col("rdp_time"))
     left = (
         left.select(
@@ -144,14 +202,7 @@ def correlation_stream(
         & (F.col("priv_time") >= F.col("rdp_time"))
         & (F.col("priv_time") <= F.col("rdp_time") + F.make_dt_interval(secs=F.lit(horizon_seconds)))
     )
-    return left.join(right, cond, "inner").select(
-        "ComputerName",
-        "rdp_time",
-        "priv_time",
-        F.lit(CORRELATION_ALERT_TYPE).alias("alert_type"),
-        F.lit(CORRELATION_SEVERITY).alias("severity"),
-        F.lit(CORRELATION_TECHNIQUE).alias("mitre_technique"),
-    )
+    return left.join(right, cond, "inner").select("ComputerName", "rdp_time", "priv_time", *alert)
 
 
 def rdp_privilege_stream(
