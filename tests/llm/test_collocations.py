@@ -67,6 +67,26 @@ def test_many_small_shards_leave_only_phrases_that_reach_the_support(spark):
     assert 3 <= np.bitwise_count(bitmap).sum() <= 6  # two bits each for "made", "up" and "made up"
 
 
+@pytest.mark.parametrize("held_phrases", [1 << 20, 1])
+def test_a_task_sends_a_phrase_once_for_all_its_shards(spark, held_phrases):
+    shards, tasks = 40, 2
+    rows = [("made up text, made up", "en")] * shards
+    texts = spark.createDataFrame(rows, "text string, lang string").coalesce(tasks)
+    bitmap = spark.sparkContext.broadcast(np.array([-1], np.int64).view(np.uint64))  # every phrase may be frequent
+    # Rows that come in one batch are one shard at least, so each row is a batch of its own.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        sent = collocations._exact_counts(texts, bitmap, most_words=5, shard_bytes=1, held_phrases=held_phrases).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    counts = Counter()
+    for _, phrase, n_words, n in sent:
+        counts[phrase, n_words] += n
+    assert counts == {(None, 0): 5 * shards, ("made", 1): 2 * shards, ("up", 1): 2 * shards, ("text", 1): shards,
+                      ("made up", 2): 2 * shards, ("up text", 2): shards, ("made up text", 3): shards}
+    assert len(sent) == len(counts) * (tasks if held_phrases > 1 else shards)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     n, a, left, right = 10**15 + 7, 10**12 + 3, 10**13 + 9, 10**13 + 1
     rows = [("en", None, 0, n), ("en", "a b", 2, a), ("en", "a", 1, left), ("en", "b", 1, right)]
